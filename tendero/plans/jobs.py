@@ -272,3 +272,49 @@ def stage_row_counts(spark, base_dir):
         "top_productos": metrics.product_ranking(per_product),
         "ventas_categoria": metrics.category_ranking(per_product),
     })
+
+
+# --- sources, sinks and runs -------------------------------------------------
+# These write to a new folder inside the session's shared checkpoint folder.
+
+def ingest_raw_snapshots(spark, base_dir):
+    from tendero.plans.analytics import landed_snapshots
+    from tendero.session import run_dir
+    from tendero.sources.sinks import write_snapshots
+
+    return write_snapshots(landed_snapshots(read_landed(spark, base_dir)),
+                           f"{run_dir(spark, 'ingest_raw_snapshots')}/raw")
+
+
+def replay_snapshot(spark, base_dir):
+    from tendero.plans.analytics import landed_snapshots, replay_category_ranking
+    from tendero.session import run_dir
+    from tendero.sources.sinks import write_snapshots
+
+    snap = f"{run_dir(spark, 'replay_snapshot')}/raw"
+    write_snapshots(landed_snapshots(read_landed(spark, base_dir)), snap)
+    return replay_category_ranking(spark, snap)
+
+
+def date_partitioned_snapshot(spark, base_dir):
+    from tendero.session import run_dir
+    from tendero.sources.sinks import partition_summary, write_by_sale_day
+
+    path = f"{run_dir(spark, 'date_partitioned_snapshot')}/enriched"
+    write_by_sale_day(model(spark, base_dir).enriched, path)
+    return partition_summary(spark, path)
+
+
+def sales_analytics_run(spark, base_dir):
+    from tendero.plans.analytics import run_sales_analytics
+    from tendero.session import run_dir
+
+    return run_sales_analytics(spark, read_landed(spark, base_dir),
+                               run_dir(spark, "sales_analytics_run"))
+
+
+def export_result_csvs(spark, base_dir):
+    from tendero.plans.analytics import export_result_csvs as export
+    from tendero.session import run_dir
+
+    return export(spark, read_landed(spark, base_dir), run_dir(spark, "export_result_csvs"))
