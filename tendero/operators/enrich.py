@@ -10,7 +10,9 @@ join and reaches the catalogue scan as ``IsNotNull``.
 
 The category total on every row is computed as a grouped aggregate joined back
 on the category, not as a window: a window would sort the whole fact table in
-as many partitions as there are categories.
+as many partitions as there are categories, one of which may hold a third of
+all rows.  The totals (one row per category) are checkpointed, counted and
+broadcast, so the fact table is never shuffled by category.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tendero.operators.conform import Conformed, conform_inputs
 from tendero.operators.current import catalog_current, dedup_sales
+from tendero.operators.joins import join_checked_small
 from tendero.sources.tables import Landed
 
 KEY = "product_id"
@@ -89,10 +92,7 @@ def with_category_units(rows: DataFrame) -> DataFrame:
         .groupBy(F.col("category").alias("_cat"))
         .agg(F.sum("quantity").alias("ventas_totales_categoria"))
     )
-    return (
-        rows.join(totals, rows["category"] == totals["_cat"], "left")
-        .drop("_cat")
-    )
+    return join_checked_small(rows, totals, rows["category"] == totals["_cat"]).drop("_cat")
 
 
 def dropped_rows(joined: DataFrame) -> DataFrame:

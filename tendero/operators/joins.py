@@ -1,0 +1,30 @@
+"""Joining a large table with a small derived one.
+
+A derived table (such as per-category totals) has no size statistics before
+it runs, so the planner would shuffle the large side to join it.  Here the
+small side is materialised once with a reliable checkpoint in the session's
+shared checkpoint folder, its row count is checked, and only within the bound
+is it broadcast.  Beyond the bound the ordinary join is used, whose skewed
+partitions adaptive execution splits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tendero.session import shared_dir
+
+# Largest small side broadcast to every task: a million narrow rows stay far
+# below the default 8 GB broadcast limit.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_checked_small(big: DataFrame, small: DataFrame, on: Column, how: str = "left",
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is proven small."""
+    shared_dir(small.sparkSession)
+    fixed = small.checkpoint(eager=True)
+    if fixed.count() <= max_rows:
+        fixed = F.broadcast(fixed)
+    return big.join(fixed, on, how)
