@@ -192,3 +192,23 @@ def product_scorecard(per_product: DataFrame, critical: DataFrame) -> DataFrame:
                 margin_pct(F.col("profit"), F.col("revenue")).alias("margin_pct"),
                 F.coalesce(F.col("_critical"), F.lit(False)).alias("critical"))
     )
+
+
+def sales_by_channel(rows: DataFrame) -> DataFrame:
+    """Units, revenue and profit per sales channel.
+
+    Store codes arrive in several spellings (``WEB``, ``web``, `` APP``); the
+    channel is the code with surrounding white space removed and upper-cased,
+    and ``spellings`` lists the raw codes seen.  A missing code is its own
+    group (null channel).
+    """
+    from tendero.functions.values import strip_space
+
+    return (
+        rows.groupBy(F.upper(strip_space("store_code")).alias("channel"))
+        .agg(F.sort_array(F.collect_set("store_code")).alias("spellings"),
+             F.count_distinct("sale_id").alias("sales"),
+             F.sum("quantity").alias("units"),
+             zero_if_null(F.sum("total_sale_value")).cast("double").alias("revenue"),
+             zero_if_null(F.sum("rentabilidad")).cast("double").alias("profit"))
+    )

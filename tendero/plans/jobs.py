@@ -138,6 +138,10 @@ def daily_category_sales(spark, base_dir):
     return metrics.daily_category_sales(model(spark, base_dir).rows)
 
 
+def sales_by_channel(spark, base_dir):
+    return metrics.sales_by_channel(model(spark, base_dir).rows)
+
+
 def product_scorecard(spark, base_dir):
     m = model(spark, base_dir)
     return metrics.product_scorecard(metrics.product_sales(m.rows), stock.critical_stock(m.rows))
