@@ -56,6 +56,13 @@ def dedup_sales(sales_feed: DataFrame) -> DataFrame:
     )
 
 
+def _take_fresh(current: DataFrame, fresh: DataFrame, key: str, columns: list[str]) -> list:
+    """Columns of a full outer join: the fresh row's values when there is one."""
+    has_fresh = F.col(f"f.{key}").isNotNull()
+    return [F.when(has_fresh, F.col(f"f.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+            for c in columns]
+
+
 def merge_sales(current: DataFrame, delivered: DataFrame) -> DataFrame:
     """Merge newly delivered sale rows into a ``dedup_sales`` result.
 
@@ -64,7 +71,7 @@ def merge_sales(current: DataFrame, delivered: DataFrame) -> DataFrame:
     (a redelivered copy) and changes nothing.  Later rows add one version per
     distinct ``loaded_at`` and the latest becomes the current record.  Merging
     is idempotent, and merging batch by batch equals one ``dedup_sales`` run
-    over everything.
+    over everything.  Both joins are on the sale id.
     """
     known = current.select("sale_id", F.col("loaded_at").alias("_known_at"))
     fresh = (
@@ -73,18 +80,15 @@ def merge_sales(current: DataFrame, delivered: DataFrame) -> DataFrame:
         .where(F.col("_known_at").isNull() | (F.col("loaded_at") > F.col("_known_at")))
         .drop("_known_at")
     )
-    fresh_latest = latest_per_key(fresh, "sale_id", "loaded_at").drop("_first_time")
-    both = (
-        current.select(*SALES_COLUMNS, F.col("versions").alias("_versions"))
-        .unionByName(fresh_latest)
-    )
-    by_time = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
-    return (
-        both.withColumn("_rn", F.row_number().over(by_time))
-        .withColumn("versions", F.sum("_versions").over(Window.partitionBy("sale_id")).cast("int"))
-        .where(F.col("_rn") == 1)
-        .select(*SALES_COLUMNS, "versions")
-    )
+    fresh_latest = latest_per_key(fresh, "sale_id", "loaded_at")
+    merged = current.alias("c").join(
+        fresh_latest.alias("f"), F.col("c.sale_id") == F.col("f.sale_id"), "full_outer")
+    versions = (F.coalesce(F.col("c.versions"), F.lit(0))
+                + F.coalesce(F.col("f._versions"), F.lit(0))).cast("int")
+    return merged.select(
+        F.coalesce(F.col("f.sale_id"), F.col("c.sale_id")).alias("sale_id"),
+        *_take_fresh(current, fresh_latest, "sale_id", SALES_COLUMNS[1:]),
+        versions.alias("versions"))
 
 
 def catalog_current(product_feed: DataFrame) -> DataFrame:
@@ -110,17 +114,14 @@ def merge_catalog(current: DataFrame, fetched: DataFrame) -> DataFrame:
         .drop("_known_at")
     )
     fresh_latest = latest_per_key(fresh, "id", "fetched_at")
-    both = current.select(*CATALOG_COLUMNS, F.col("first_fetched_at").alias("_first_time"),
-                          F.col("fetches").alias("_versions")).unionByName(fresh_latest)
-    by_time = Window.partitionBy("id").orderBy(F.col("fetched_at").desc())
-    whole = Window.partitionBy("id")
-    return (
-        both.withColumn("_rn", F.row_number().over(by_time))
-        .withColumn("fetches", F.sum("_versions").over(whole).cast("int"))
-        .withColumn("first_fetched_at", F.min("_first_time").over(whole))
-        .where(F.col("_rn") == 1)
-        .select(*CATALOG_COLUMNS, "first_fetched_at", "fetches")
-    )
+    merged = current.alias("c").join(fresh_latest.alias("f"), F.col("c.id") == F.col("f.id"),
+                                     "full_outer")
+    return merged.select(
+        F.coalesce(F.col("f.id"), F.col("c.id")).alias("id"),
+        *_take_fresh(current, fresh_latest, "id", CATALOG_COLUMNS[1:]),
+        F.coalesce(F.col("c.first_fetched_at"), F.col("f._first_time")).alias("first_fetched_at"),
+        (F.coalesce(F.col("c.fetches"), F.lit(0))
+         + F.coalesce(F.col("f._versions"), F.lit(0))).cast("int").alias("fetches"))
 
 
 def catalog_fetches(product_feed: DataFrame) -> DataFrame:
