@@ -11,12 +11,18 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_counts(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct products, categories and sales, one mergeable sketch each."""
-    return rows.agg(
+    """Estimated distinct products, categories and sales, one mergeable sketch each.
+
+    Products and categories are sketched after a partial aggregate to one row
+    per (product, category); only the sale-id sketch sees every row.  Each task
+    keeps a fixed-size sketch per column, whatever the data size.
+    """
+    ventas = rows.select(F.approx_count_distinct("sale_id", rsd)).scalar()
+    return rows.groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("_n")).agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("productos_est"),
         F.approx_count_distinct("category", rsd).cast("double").alias("categorias_est"),
-        F.approx_count_distinct("sale_id", rsd).cast("double").alias("ventas_est"),
-    )
+    ).select("productos_est", "categorias_est",
+             F.coalesce(ventas, F.lit(0)).cast("double").alias("ventas_est"))
 
 
 def heavy_products(rows: DataFrame, share: float = 0.01) -> DataFrame:

@@ -195,11 +195,40 @@ def sales_at_fetch_price(current_sales: DataFrame, product_feed: DataFrame) -> D
     )
 
 
-def stage_row_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """One row per named stage with its row count; all counts run as one job."""
+def stage_row_counts(inputs: dict[str, DataFrame], joined: DataFrame) -> DataFrame:
+    """Row counts of every stage of the enrichment, in few passes.
+
+    ``inputs`` maps stage names to tables counted as they are (landed inputs,
+    current sales, current catalogue).  Every later stage is counted from one
+    per-product aggregate of ``joined`` (the rows before invalid ones go):
+    ``joined_inventory`` and ``joined_catalog`` (equal, as the current
+    catalogue has one row per id), ``dropped``, ``merged``, and the row counts
+    of ``stock_critico``, ``top_productos`` and ``ventas_categoria``.
+    """
+    valid = F.col("price").isNotNull() & F.col("quantity").isNotNull()
+    critical = valid & (F.col("current_stock") < F.col("min_stock"))
+    per_product = joined.groupBy("product_id", "title", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(valid).alias("kept"),
+        F.count_if(F.coalesce(critical, F.lit(False))).alias("crit"))
+    sold = F.col("kept") > 0
+    later = per_product.agg(
+        F.sum("n").alias("joined"),
+        F.sum(F.col("n") - F.col("kept")).alias("dropped"),
+        F.sum("kept").alias("merged"),
+        F.count_distinct(F.when((F.col("crit") > 0) & F.col("product_id").isNotNull(),
+                                F.col("product_id"))).alias("stock_critico"),
+        F.count_distinct(F.when(sold & F.col("product_id").isNotNull() & F.col("title").isNotNull(),
+                                F.struct("product_id", "title"))).alias("top_productos"),
+        F.count_distinct(F.when(sold, F.col("category"))).alias("ventas_categoria"),
+    ).select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.coalesce(F.col(src), F.lit(0)).cast("long").alias("rows"))
+        for stage, src in [("joined_inventory", "joined"), ("joined_catalog", "joined"),
+                           ("dropped", "dropped"), ("merged", "merged"),
+                           ("stock_critico", "stock_critico"), ("top_productos", "top_productos"),
+                           ("ventas_categoria", "ventas_categoria")]])))
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages.items()]
+             for name, df in inputs.items()]
     out = parts[0]
-    for p in parts[1:]:
+    for p in parts[1:] + [later]:
         out = out.unionByName(p)
     return out

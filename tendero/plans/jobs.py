@@ -259,23 +259,13 @@ def sales_at_fetch_price(spark, base_dir):
 def stage_row_counts(spark, base_dir):
     landed = read_landed(spark, base_dir)
     m = sales_model(landed)
-    per_product = metrics.product_sales(m.rows)
-    from tendero.operators.enrich import left_join_suffixed
-    with_stock = left_join_suffixed(m.conformed.sales, m.conformed.inventory)
     return audits.stage_row_counts({
         "sales_raw": landed.sales_feed,
         "sales": m.sales,
         "products_raw": landed.product_feed,
         "products": m.catalog,
         "inventory": landed.stock_levels,
-        "joined_inventory": with_stock,
-        "joined_catalog": m.joined,
-        "dropped": dropped_rows(m.joined),
-        "merged": m.rows,
-        "stock_critico": stock.critical_stock(m.rows),
-        "top_productos": metrics.product_ranking(per_product),
-        "ventas_categoria": metrics.category_ranking(per_product),
-    })
+    }, m.joined)
 
 
 # --- sources, sinks and runs -------------------------------------------------
