@@ -59,15 +59,20 @@ def payload_ingest_audit(spark, base_dir):
 # --- enrichment and its results ---------------------------------------------
 
 def conform_inputs_job(spark, base_dir):
-    """The conformed catalogue, sales and stock, described as one row per input column."""
+    """Each conformed input (current catalogue, current sales, stock) with its row count
+    and its column names after conforming."""
+    from pyspark.sql import functions as F
+
     landed = read_landed(spark, base_dir)
     conformed = conform_inputs(current.catalog_current(landed.product_feed),
-                               current.dedup_sales(landed.sales_feed), landed.stock_levels)
-    rows = [(name, i, f.name, f.dataType.simpleString())
-            for name, df in (("catalog", conformed.catalog), ("sales", conformed.sales),
-                             ("inventory", conformed.inventory))
-            for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "input string, position int, column string, type string")
+                               current.dedup_sales(landed.sales_feed).drop("versions"),
+                               landed.stock_levels)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+                 F.lit(name).alias("input"), "rows",
+                 F.array(*[F.lit(c) for c in df.columns]).alias("columns"))
+             for name, df in (("catalog", conformed.catalog), ("sales", conformed.sales),
+                              ("inventory", conformed.inventory))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def enrich_sales(spark, base_dir):
