@@ -67,15 +67,18 @@ def file_landing_audit(sales_feed: DataFrame, late_days: int = 7) -> DataFrame:
 
     A record is a correction when its sale id has a record with an earlier
     ``loaded_at`` (in any file); it is late when its sale day lies more than
-    ``late_days`` before the UTC day it landed.
+    ``late_days`` before the UTC day it landed.  The rows are shuffled once by
+    sale id, which serves both the per-record grouping and the first-version
+    window.
     """
     day, _ = sale_date_parts("sale_date")
+    late = F.coalesce(day < F.date_sub(utc_day("loaded_at"), late_days), F.lit(False))
     records = (
-        sales_feed.groupBy("source_file", *RECORD_KEY)
-        .agg(F.count(F.lit(1)).alias("_copies"), F.min("sale_date").alias("sale_date"))
+        sales_feed.select("source_file", "sale_id", "loaded_at", late.alias("_late_row"))
+        .repartition("sale_id")
+        .groupBy("source_file", *RECORD_KEY)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.max("_late_row").alias("_late"))
         .withColumn("_first_at", F.min("loaded_at").over(Window.partitionBy("sale_id")))
-        .withColumn("_late", F.coalesce(
-            day < F.date_sub(utc_day("loaded_at"), late_days), F.lit(False)))
     )
     return records.groupBy("source_file").agg(
         F.sum("_copies").cast("long").alias("rows"),
@@ -167,32 +170,35 @@ def stock_category_mismatch(stock_levels: DataFrame, catalog: DataFrame) -> Data
 def sales_at_fetch_price(current_sales: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Each current sale valued at the catalogue price in force on its sale day.
 
-    An as-of lookup written as an equi-join on the product with a range
+    An as-of lookup written as one equi-join on the product with a range
     condition on the version's validity interval: the version fetched last
-    before the end of the sale day (UTC).  Each sale matches at most one
-    version; no candidate list is collected.
+    before the end of the sale day (UTC), or, for a sale older than every
+    fetch, the first version (which then gives no price at sale).  Each sale
+    matches exactly one version of a known product, and every version carries
+    the product's latest price, so one join gives both prices.
     """
     day, _ = sale_date_parts("sale_date")
     sales = (current_sales.select("sale_id", "product_id", "quantity", day.alias("sale_day"))
              .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
                     & F.col("sale_day").isNotNull())
              .withColumn("_day_end", day_end_micros("sale_day")))
+    whole = Window.partitionBy("id").orderBy("valid_from").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     versions = catalog_versions(product_feed).select(
         F.col("id").alias("_vid"), F.unix_micros("valid_from").alias("_from"),
-        F.unix_micros("valid_to").alias("_to"), F.col("price").alias("price_at_sale"))
-    now = (catalog_versions(product_feed).where("is_current")
-           .select(F.col("id").alias("_nid"), F.col("price").alias("price_now")))
-    at_sale = sales.join(
-        versions,
-        (F.col("product_id") == F.col("_vid")) & (F.col("_from") < F.col("_day_end"))
-        & (F.col("_to").isNull() | (F.col("_to") >= F.col("_day_end"))),
-        "left")
-    return (
-        at_sale.join(now, F.col("product_id") == F.col("_nid"), "left")
-        .select("sale_id", "product_id", "sale_day", "quantity", "price_at_sale", "price_now",
-                (F.col("quantity") * F.col("price_at_sale")).alias("value_at_sale"),
-                (F.col("quantity") * F.col("price_now")).alias("value_now"))
-    )
+        F.unix_micros("valid_to").alias("_to"), F.col("price").alias("_price"),
+        (F.col("valid_from") == F.min("valid_from").over(whole)).alias("_first"),
+        F.last("price").over(whole).alias("price_now"))
+    in_force = (F.col("_from") < F.col("_day_end")) & \
+        (F.col("_to").isNull() | (F.col("_to") >= F.col("_day_end")))
+    matched = sales.join(
+        versions, (F.col("product_id") == F.col("_vid"))
+        & (in_force | (F.col("_first") & (F.col("_from") >= F.col("_day_end")))), "left")
+    price_at_sale = F.when(in_force, F.col("_price"))
+    return matched.select(
+        "sale_id", "product_id", "sale_day", "quantity", price_at_sale.alias("price_at_sale"),
+        "price_now", (F.col("quantity") * price_at_sale).alias("value_at_sale"),
+        (F.col("quantity") * F.col("price_now")).alias("value_now"))
 
 
 def stage_row_counts(inputs: dict[str, DataFrame], joined: DataFrame) -> DataFrame:
