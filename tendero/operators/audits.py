@@ -12,30 +12,39 @@ from tendero.operators.current import catalog_versions
 RECORD_KEY = ["sale_id", "loaded_at"]
 
 
-def sale_records(sales_feed: DataFrame) -> DataFrame:
-    """Distinct delivered records: identical redelivered rows count once."""
-    return sales_feed.dropDuplicates(RECORD_KEY)
+def sale_records(sales_feed: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct delivered records: identical redelivered rows count once.
+
+    Rows sharing ``(sale_id, loaded_at)`` are copies of one record, so a
+    distinct over the needed columns keeps one row per record, with
+    duplicates dropped on each task before the shuffle.
+    """
+    return sales_feed.select(*columns).distinct()
 
 
 def normalize_sale_dates(sales_feed: DataFrame) -> DataFrame:
     """Parsed sale day and date shape of every distinct delivered record."""
     day, fmt = sale_date_parts("sale_date")
-    return sale_records(sales_feed).select("sale_id", "loaded_at", day.alias("sale_day"),
-                                           fmt.alias("date_format"))
+    return sale_records(sales_feed, ["sale_id", "loaded_at", "sale_date"]).select(
+        "sale_id", "loaded_at", day.alias("sale_day"), fmt.alias("date_format"))
 
 
 def _catalog_ids(product_feed: DataFrame) -> DataFrame:
     return product_feed.select(F.col("id").alias("_known_id")).distinct()
 
 
-def sales_with_reasons(sales_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
+def sales_with_reasons(sales_feed: DataFrame, product_feed: DataFrame,
+                       columns: list[str] | None = None) -> DataFrame:
     """Distinct records with ``reasons``: every rule that stops them being valued.
 
     Reasons, in ascending order: bad_date, null_product_id, null_quantity,
-    unknown_product.  A missing date is allowed.
+    unknown_product.  A missing date is allowed.  ``columns`` (default: all)
+    chooses the record columns kept.
     """
     _, fmt = sale_date_parts("sale_date")
-    records = sale_records(sales_feed)
+    needed = ["sale_id", "loaded_at", "product_id", "quantity", "sale_date"]
+    keep = columns or sales_feed.columns
+    records = sale_records(sales_feed, keep + [c for c in needed if c not in keep])
     joined = records.join(_catalog_ids(product_feed),
                           records["product_id"] == F.col("_known_id"), "left")
     reasons = F.array_compact(F.array(
@@ -48,9 +57,10 @@ def sales_with_reasons(sales_feed: DataFrame, product_feed: DataFrame) -> DataFr
     return joined.withColumn("reasons", reasons).drop("_known_id")
 
 
-def split_sales(sales_feed: DataFrame, product_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_sales(sales_feed: DataFrame, product_feed: DataFrame,
+                columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined) distinct records; together they hold every record once."""
-    checked = sales_with_reasons(sales_feed, product_feed)
+    checked = sales_with_reasons(sales_feed, product_feed, columns)
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.where(F.size("reasons") > 0)
     return clean, quarantined
@@ -58,8 +68,8 @@ def split_sales(sales_feed: DataFrame, product_feed: DataFrame) -> tuple[DataFra
 
 def sales_quarantine(sales_feed: DataFrame, product_feed: DataFrame) -> DataFrame:
     """Records set aside before enrichment, with every reason."""
-    return split_sales(sales_feed, product_feed)[1].select(
-        "sale_id", "loaded_at", "product_id", "reasons")
+    return split_sales(sales_feed, product_feed, ["sale_id", "loaded_at", "product_id"])[1] \
+        .select("sale_id", "loaded_at", "product_id", "reasons")
 
 
 def file_landing_audit(sales_feed: DataFrame, late_days: int = 7) -> DataFrame:

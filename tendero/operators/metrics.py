@@ -176,21 +176,23 @@ def daily_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def product_scorecard(per_product: DataFrame, critical: DataFrame) -> DataFrame:
-    """One line per sold product: units, revenue, profit, margin and low-stock flag."""
-    flagged = critical.select("product_id", F.lit(True).alias("_critical")).distinct()
-    sold = (
-        per_product.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "title", "category")
-        .agg(F.sum("units").alias("units"),
-             zero_if_null(F.sum("revenue")).cast("double").alias("revenue"),
-             zero_if_null(F.sum("profit")).cast("double").alias("profit"))
-    )
+def product_scorecard(rows: DataFrame) -> DataFrame:
+    """One line per sold product: units, revenue, profit, margin and low-stock flag.
+
+    ``critical`` is true when a row of the product has both stock values and
+    less stock than its minimum (the rule of ``critical_stock``), so the flag
+    comes from the same single pass as the totals.
+    """
+    low = F.coalesce(F.col("current_stock") < F.col("min_stock"), F.lit(False))
     return (
-        sold.join(flagged, "product_id", "left")
+        rows.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "title", "category")
+        .agg(F.sum("quantity").alias("units"),
+             zero_if_null(F.sum("total_sale_value")).cast("double").alias("revenue"),
+             zero_if_null(F.sum("rentabilidad")).cast("double").alias("profit"),
+             F.max(low).alias("critical"))
         .select("product_id", "title", "category", "units", "revenue", "profit",
-                margin_pct(F.col("profit"), F.col("revenue")).alias("margin_pct"),
-                F.coalesce(F.col("_critical"), F.lit(False)).alias("critical"))
+                margin_pct(F.col("profit"), F.col("revenue")).alias("margin_pct"), "critical")
     )
 
 

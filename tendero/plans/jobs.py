@@ -148,8 +148,7 @@ def sales_by_channel(spark, base_dir):
 
 
 def product_scorecard(spark, base_dir):
-    m = model(spark, base_dir)
-    return metrics.product_scorecard(metrics.product_sales(m.rows), stock.critical_stock(m.rows))
+    return metrics.product_scorecard(model(spark, base_dir).rows)
 
 
 def approx_distinct_counts(spark, base_dir):
