@@ -240,3 +240,55 @@ def test_padding_counts_code_points_and_never_cuts(spark):
     df = spark.createDataFrame([("né🙂",), ("x" * 12,)], "s string")
     got = [r[0] for r in df.select(F.concat(left("s", 5), F.lit("|"), right("s", 4))).collect()]
     assert got == ["né🙂  | né🙂", "x" * 12 + "|" + "x" * 12]
+
+
+def _golden_with(spark, products=GOLDEN_PRODUCTS, sales=GOLDEN_SALES, inventory=GOLDEN_INVENTORY,
+                 inventory_ddl=INVENTORY_DDL, sales_ddl="product_id long, quantity long, sale_date string"):
+    return valid_rows(joined_sales(conform_inputs(
+        spark.createDataFrame(products, PRODUCTS_DDL), spark.createDataFrame(sales, sales_ddl),
+        spark.createDataFrame(inventory, inventory_ddl))))
+
+
+def test_fractional_stock_passes_and_prints_whole_units(spark):
+    inventory = [(1, 10.0, 5.0), (2, 2.5, 10.0), (3, 8.0, 5.0), (4, 3.0, 10.0), (5, 9.0, 5.0)]
+    rows = _golden_with(spark, inventory=inventory,
+                        inventory_ddl="product_id long, current_stock double, min_stock double")
+    checks = {r.check_name: r.passed for r in quality.quality_checks(rows).collect()}
+    assert checks["stock_valido"]
+    lines = {r.product_id: r.line for r in
+             report.critical_stock_lines(stock.critical_stock(rows)).collect()}
+    assert lines[2].split()[-3:] == ["2", "10", "8"]
+
+
+def test_zero_prices_and_negative_cost_give_no_margin(spark):
+    products = [(i, t, 0.0, c) for i, t, _, c in GOLDEN_PRODUCTS]
+    sales = [(p, q, d, -1.0) for p, q, d in GOLDEN_SALES]
+    rows = _golden_with(spark, products=products, sales=sales, sales_ddl=SALES_DDL)
+    k = metrics.report_kpis(metrics.product_sales(rows)).first()
+    assert k.rentabilidad == 15.0 and k.margen is None
+    assert len(report.kpi_lines(metrics.report_kpis(metrics.product_sales(rows))).collect()) == 6
+
+
+def test_profit_display_rounds_half_even_on_binary_value(spark):
+    products = [(i, t, 0.125 if i == 3 else p, c) for i, t, p, c in GOLDEN_PRODUCTS]
+    rows = _golden_with(spark, products=products)
+    lines = [r.line for r in report.profit_lines(
+        metrics.top_profitable_titles(metrics.product_sales(rows))).collect()]
+    assert any(ln.startswith("Mens Cotton Jacket") and ln.endswith(" 0.12") for ln in lines)
+
+
+def test_no_matching_sale_gives_empty_results_and_passing_checks(spark, tmp_path):
+    from tendero.sources.sinks import export_csvs
+
+    sales = [(p + 100, q, d) for p, q, d in GOLDEN_SALES]
+    rows = _golden_with(spark, sales=sales)
+    per_product = metrics.product_sales(rows)
+    k = metrics.report_kpis(per_product).first()
+    assert (k.registros, k.unidades, k.ventas, k.rentabilidad, k.margen) == (0, 0, 0.0, 0.0, None)
+    assert all(r.passed for r in quality.quality_checks(rows).collect())
+    out = export_csvs({"stock_critico": (stock.critical_stock(rows), True),
+                       "top_productos": (metrics.product_ranking(per_product), False),
+                       "ventas_categoria": (metrics.category_ranking(per_product), True)},
+                      str(tmp_path), "20250101_000000")
+    assert {r.file: r.written for r in out.collect()} == \
+        {"stock_critico": False, "top_productos": True, "ventas_categoria": False}
