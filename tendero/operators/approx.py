@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1%, so the
-# 5% error bound lies five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch size: 2^14 buckets give a relative standard
+# error of about 0.8%, so the 5% bound lies more than six standard errors away.
+SKETCH_LG_K = 14
 
 
-def approx_distinct_counts(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_counts(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct products, categories and sales, one mergeable sketch each.
 
-    Products and categories are sketched after a partial aggregate to one row
-    per (product, category); only the sale-id sketch sees every row.  Each task
-    keeps a fixed-size sketch per column, whatever the data size.
+    Each task builds fixed-size HyperLogLog sketches (Apache DataSketches,
+    built into Spark) in one pass, and the sketches are unioned; nothing grows
+    with the number of distinct values.
     """
-    ventas = rows.select(F.approx_count_distinct("sale_id", rsd)).scalar()
-    return rows.groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("productos_est"),
-        F.approx_count_distinct("category", rsd).cast("double").alias("categorias_est"),
-    ).select("productos_est", "categorias_est",
-             F.coalesce(ventas, F.lit(0)).cast("double").alias("ventas_est"))
+    def estimate(col: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)) \
+            .cast("double")
+
+    return rows.agg(estimate("product_id").alias("productos_est"),
+                    estimate("category").alias("categorias_est"),
+                    estimate("sale_id").alias("ventas_est"))
 
 
 def heavy_products(rows: DataFrame, share: float = 0.01) -> DataFrame:
