@@ -7,7 +7,7 @@ SELECT s.sale_id, s.product_id, s.quantity, s.sale_date,
        s.quantity * c.price - (CASE WHEN isnan(s.cost) THEN NULL ELSE s.cost END) * s.quantity
            AS rentabilidad
 FROM current_sales s
-LEFT JOIN stock_levels st ON s.product_id = st.product_id
+LEFT JOIN stock_utc st ON s.product_id = st.product_id
 LEFT JOIN (SELECT id, title, category, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
            FROM current_catalog) c ON s.product_id = c.id
 WHERE c.price IS NOT NULL AND s.quantity IS NOT NULL

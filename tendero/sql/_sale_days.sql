@@ -9,4 +9,4 @@ SELECT sale_id, loaded_at, txt,
        END AS sale_day
 FROM (SELECT DISTINCT sale_id, loaded_at,
              regexp_replace(sale_date, '^\s+|\s+$', '', 'g') AS txt
-      FROM sales_feed)
+      FROM sales_utc)

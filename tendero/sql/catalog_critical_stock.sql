@@ -7,7 +7,7 @@ FROM (
   SELECT product_id, warehouse, current_stock, min_stock, min_stock - current_stock AS deficit,
          row_number() OVER (PARTITION BY product_id
                             ORDER BY min_stock - current_stock DESC, current_stock, warehouse) AS rn
-  FROM stock_levels
-  WHERE product_id IN (SELECT id FROM product_feed)
+  FROM stock_utc
+  WHERE product_id IN (SELECT id FROM products_utc)
     AND current_stock IS NOT NULL AND min_stock IS NOT NULL AND current_stock < min_stock) q
 WHERE q.rn = 1

@@ -5,5 +5,5 @@ FROM (
          lag(price) OVER (PARTITION BY id ORDER BY fetched_at) AS old_price,
          lag(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS prev_at
   FROM (SELECT DISTINCT id, fetched_at, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
-        FROM product_feed))
+        FROM products_utc))
 WHERE prev_at IS NOT NULL AND old_price IS DISTINCT FROM new_price

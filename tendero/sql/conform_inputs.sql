@@ -5,4 +5,4 @@ UNION ALL SELECT 'sales', count(*),
        ['sale_id', 'product_id', 'quantity', 'sale_date', 'cost', 'store_code', 'source_file',
         'loaded_at'] FROM current_sales
 UNION ALL SELECT 'inventory', count(*),
-       ['product_id', 'current_stock', 'min_stock', 'warehouse', 'counted_at'] FROM stock_levels
+       ['product_id', 'current_stock', 'min_stock', 'warehouse', 'counted_at'] FROM stock_utc

@@ -4,6 +4,6 @@ SELECT s.sale_id, s.product_id, st.warehouse,
             WHEN c.price IS NULL OR isnan(c.price) THEN 'null_price'
             ELSE 'null_quantity' END AS reason
 FROM current_sales s
-LEFT JOIN stock_levels st ON s.product_id = st.product_id
+LEFT JOIN stock_utc st ON s.product_id = st.product_id
 LEFT JOIN current_catalog c ON s.product_id = c.id
 WHERE c.price IS NULL OR isnan(c.price) OR s.quantity IS NULL

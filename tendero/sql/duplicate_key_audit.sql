@@ -1,8 +1,8 @@
 -- with: current_sales current_catalog enriched_rows
-WITH rep AS (SELECT product_id, count(*) AS stock_rows FROM stock_levels
+WITH rep AS (SELECT product_id, count(*) AS stock_rows FROM stock_utc
              GROUP BY product_id HAVING count(*) > 1),
 dis AS (SELECT product_id, count(*) AS distinct_rows
-        FROM (SELECT DISTINCT * FROM stock_levels) GROUP BY product_id),
+        FROM (SELECT DISTINCT * FROM stock_utc) GROUP BY product_id),
 kept AS (SELECT product_id, count(DISTINCT sale_id) AS kept_sales FROM enriched_rows
          GROUP BY product_id)
 SELECT rep.product_id, CAST(rep.stock_rows AS BIGINT) AS stock_rows,

@@ -1,7 +1,7 @@
 -- with: current_sales sale_days
 WITH fetches AS (
   SELECT DISTINCT id, fetched_at, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
-  FROM product_feed),
+  FROM products_utc),
 sales AS (
   SELECT s.sale_id, s.product_id, d.sale_day, s.quantity
   FROM current_sales s JOIN sale_days d ON s.sale_id = d.sale_id AND s.loaded_at = d.loaded_at
