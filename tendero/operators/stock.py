@@ -82,3 +82,37 @@ def catalog_critical_stock(stock_levels: DataFrame, product_ids: DataFrame,
         .select("product_id", "warehouse", "current_stock", "min_stock", "deficit",
                 F.coalesce(F.col("_listed"), F.lit(False)).alias("in_sales_list"))
     )
+
+
+def stock_cover_days(sales: DataFrame, catalog: DataFrame, stock_levels: DataFrame,
+                     window_days: int = 28) -> DataFrame:
+    """Days of stock left per stocked catalogue product at its recent daily sales rate.
+
+    ``sales`` are current sales (one row per sale) and ``catalog`` the current
+    catalogue.  A sale counts when its quantity is present and its product is
+    catalogued with a price, as in the enriched table, but once per sale, not
+    once per stock row.  The rate is the units of the ``window_days`` sale
+    days ending at the latest sale day, divided by ``window_days``; the stock
+    is the sum of the product's distinct stock rows.  ``cover_days`` is null
+    when nothing sold in the window.
+    """
+    from tendero.functions.dates import sale_day
+    from tendero.functions.values import nan_to_null
+
+    priced = catalog.where(nan_to_null("price").isNotNull()).select(F.col("id").alias("_pid"))
+    valid = (sales.where(F.col("quantity").isNotNull())
+             .join(priced, F.col("product_id") == F.col("_pid"), "left_semi")
+             .select("product_id", "quantity", sale_day("sale_date").alias("_day")))
+    last_day = valid.select(F.max("_day")).scalar()
+    recent = (valid.where(F.col("_day") > F.date_sub(last_day, window_days))
+              .groupBy("product_id").agg(F.sum("quantity").alias("units_window")))
+    on_hand = (stock_levels.dropDuplicates()
+               .join(catalog.select(F.col("id").alias("_cid")),
+                     F.col("product_id") == F.col("_cid"), "left_semi")
+               .groupBy("product_id").agg(F.sum("current_stock").alias("stock")))
+    rate = F.coalesce(F.col("units_window"), F.lit(0)) / F.lit(window_days)
+    return on_hand.join(recent, "product_id", "left").select(
+        "product_id", "stock",
+        F.coalesce(F.col("units_window"), F.lit(0)).cast("long").alias("units_window"),
+        rate.alias("avg_daily_units"),
+        F.when(rate > 0, F.col("stock") / rate).alias("cover_days"))

@@ -92,6 +92,13 @@ def critical_stock_threshold(spark, base_dir):
     return stock.critical_stock(model(spark, base_dir).rows, factor="1.2")
 
 
+def stock_cover_days(spark, base_dir):
+    landed = read_landed(spark, base_dir)
+    return stock.stock_cover_days(current.dedup_sales(landed.sales_feed),
+                                  current.catalog_current(landed.product_feed),
+                                  landed.stock_levels, 28)
+
+
 def critical_stock_by_category(spark, base_dir):
     return stock.critical_stock_by_category(critical_stock(spark, base_dir))
 
