@@ -8,7 +8,7 @@ from tendero.operators.enrich import sales_model
 from tendero.schemas import SALES_FEED
 from tendero.sources.tables import read_landed
 from tendero.streaming.landing import LandingVolumeJob
-from tendero.streaming.sales import SalesStreamJob, landing_stream
+from tendero.streaming.sales import SalesStreamJob
 from tests.compare import diff, rows_of_spark
 from tests.conftest import data_dir
 
