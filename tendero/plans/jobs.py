@@ -28,31 +28,38 @@ def _per_product(spark, base_dir):
 # --- current records ---------------------------------------------------------
 
 def dedup_sales(spark, base_dir):
+    """One current record per sale id (latest delivery) with its number of versions."""
     return current.dedup_sales(read_table(spark, base_dir, "sales_feed"))
 
 
 def catalog_current(spark, base_dir):
+    """One row per product: its latest catalogue fetch, first fetch time and fetch count."""
     return current.catalog_current(read_table(spark, base_dir, "product_feed"))
 
 
 def catalog_versions(spark, base_dir):
+    """Version history of every product with validity intervals."""
     return current.catalog_versions(read_table(spark, base_dir, "product_feed"))
 
 
 def catalog_price_changes(spark, base_dir):
+    """Every price change between consecutive fetches of a product."""
     return current.catalog_price_changes(read_table(spark, base_dir, "product_feed"))
 
 
 def parse_catalog_payloads(spark, base_dir):
+    """Typed product rows from the usable raw API responses."""
     return payloads.parse_catalog_payloads(read_table(spark, base_dir, "catalog_payloads"))
 
 
 def catalog_upsert_payloads(spark, base_dir):
+    """Current catalogue from feed rows and API payload objects; newest version wins."""
     parsed = payloads.parse_catalog_payloads(read_table(spark, base_dir, "catalog_payloads"))
     return current.catalog_upsert(read_table(spark, base_dir, "product_feed"), parsed)
 
 
 def payload_ingest_audit(spark, base_dir):
+    """Per endpoint: responses, usable and quarantined ones, products, irregular prices."""
     return payloads.payload_ingest_audit(read_table(spark, base_dir, "catalog_payloads"))
 
 
@@ -76,23 +83,28 @@ def conform_inputs_job(spark, base_dir):
 
 
 def enrich_sales(spark, base_dir):
+    """The enriched sales table, with the category units on every row."""
     return model(spark, base_dir).enriched
 
 
 def dropped_sale_rows(spark, base_dir):
+    """Joined sale rows removed as invalid, with the first reason that applies."""
     return dropped_rows(model(spark, base_dir).joined).select(
         "sale_id", "product_id", "warehouse", "reason")
 
 
 def critical_stock(spark, base_dir):
+    """Sold products below their minimum stock, once per product, with the deficit."""
     return stock.critical_stock(model(spark, base_dir).rows)
 
 
 def critical_stock_threshold(spark, base_dir):
+    """Critical stock with the threshold factor 1.2 applied to each minimum."""
     return stock.critical_stock(model(spark, base_dir).rows, factor="1.2")
 
 
 def stock_cover_days(spark, base_dir):
+    """Days of stock left per stocked product at its last-28-days sales rate."""
     landed = read_landed(spark, base_dir)
     return stock.stock_cover_days(current.dedup_sales(landed.sales_feed),
                                   current.catalog_current(landed.product_feed),
@@ -100,10 +112,12 @@ def stock_cover_days(spark, base_dir):
 
 
 def critical_stock_by_category(spark, base_dir):
+    """Critical products, total deficit and worst product per category."""
     return stock.critical_stock_by_category(critical_stock(spark, base_dir))
 
 
 def catalog_critical_stock(spark, base_dir):
+    """Every catalogued product below its minimum, flagging those the sales list misses."""
     m = model(spark, base_dir)
     landed = read_landed(spark, base_dir)
     return stock.catalog_critical_stock(landed.stock_levels, landed.product_feed,
@@ -111,163 +125,200 @@ def catalog_critical_stock(spark, base_dir):
 
 
 def product_ranking(spark, base_dir):
+    """Every sold (product, title) by units sold, highest first."""
     return metrics.product_ranking(_per_product(spark, base_dir))
 
 
 def category_ranking(spark, base_dir):
+    """Units, revenue and profit per category, by units sold."""
     return metrics.category_ranking(_per_product(spark, base_dir))
 
 
 def units_by_category_fallback(spark, base_dir):
+    """Units per category, descending: the report's fallback section."""
     return metrics.units_by_category(_per_product(spark, base_dir))
 
 
 def category_units_above_price(spark, base_dir):
+    """Units per category counting only products priced above 100."""
     return metrics.category_units_above_price(_per_product(spark, base_dir), 100.0)
 
 
 def category_margin(spark, base_dir):
+    """Category totals with profit margin and share of all units."""
     return metrics.category_margin(category_ranking(spark, base_dir))
 
 
 def category_top_products(spark, base_dir):
+    """The three best-selling products of each category."""
     return metrics.category_top_products(_per_product(spark, base_dir))
 
 
 def top_products(spark, base_dir):
+    """The ten best-selling products with their rank."""
     return metrics.top_products(product_ranking(spark, base_dir))
 
 
 def top_profitable_titles(spark, base_dir):
+    """The five titles with the highest total profit."""
     return metrics.top_profitable_titles(_per_product(spark, base_dir))
 
 
 def report_kpis(spark, base_dir):
+    """Headline totals: rows, products, categories, units, revenue, profit, margin."""
     return metrics.report_kpis(_per_product(spark, base_dir))
 
 
 def daily_category_sales(spark, base_dir):
+    """Units, revenue and profit per sale day and category."""
     return metrics.daily_category_sales(model(spark, base_dir).rows)
 
 
 def sales_by_channel(spark, base_dir):
+    """Units, revenue and profit per sales channel (store code folded)."""
     return metrics.sales_by_channel(model(spark, base_dir).rows)
 
 
 def product_scorecard(spark, base_dir):
+    """Per sold product: units, revenue, profit, margin and low-stock flag."""
     return metrics.product_scorecard(model(spark, base_dir).rows)
 
 
 def approx_distinct_counts(spark, base_dir):
+    """Sketch estimates of distinct products, categories and sales."""
     return approx.approx_distinct_counts(model(spark, base_dir).rows)
 
 
 def approx_top_products(spark, base_dir):
+    """Products carrying at least 1% of all positive units sold."""
     return approx.heavy_products(model(spark, base_dir).rows, 0.01)
 
 
 # --- data quality ------------------------------------------------------------
 
 def quality_checks(spark, base_dir):
+    """The three checks of the daily run and the overall verdict."""
     return quality.quality_checks(model(spark, base_dir).rows)
 
 
 def check_category_present(spark, base_dir):
+    """Rows whose category is null or empty."""
     return quality.check_category_present(model(spark, base_dir).rows)
 
 
 def check_dates(spark, base_dir):
+    """Rows whose sale date is present but not a real ISO date or date-time."""
     return quality.check_dates(model(spark, base_dir).rows)
 
 
 def check_price_above_cost(spark, base_dir):
+    """Rows whose catalogue price does not exceed a known unit cost."""
     return quality.check_price_above_cost(model(spark, base_dir).rows)
 
 
 def violation_counts(spark, base_dir):
+    """Failing rows for all six checks, from one pass."""
     return quality.violation_counts(model(spark, base_dir).rows)
 
 
 def configured_checks(spark, base_dir):
+    """Required columns, minimum price and minimum stock checks with defaults."""
     return quality.configured_checks(model(spark, base_dir).rows)
 
 
 # --- report lines ------------------------------------------------------------
 
 def critical_stock_lines(spark, base_dir):
+    """The report's aligned line for each critical-stock product."""
     return report.critical_stock_lines(critical_stock(spark, base_dir))
 
 
 def top_products_lines(spark, base_dir):
+    """The report's aligned lines for the ten best sellers."""
     return report.top_products_lines(top_products(spark, base_dir))
 
 
 def category_lines(spark, base_dir):
+    """The report's aligned line for each category total."""
     return report.category_lines(category_ranking(spark, base_dir))
 
 
 def profit_lines(spark, base_dir):
+    """The report's aligned lines for the five most profitable titles."""
     return report.profit_lines(top_profitable_titles(spark, base_dir))
 
 
 def kpi_lines(spark, base_dir):
+    """The report's headline statistics as text lines."""
     return report.kpi_lines(report_kpis(spark, base_dir))
 
 
 def check_lines(spark, base_dir):
+    """The report's data-quality section as text lines."""
     return report.check_lines(quality_checks(spark, base_dir))
 
 
 # --- audits ------------------------------------------------------------------
 
 def normalize_sale_dates(spark, base_dir):
+    """Parsed sale day and date shape of every delivered record."""
     return audits.normalize_sale_dates(read_table(spark, base_dir, "sales_feed"))
 
 
 def sales_quarantine(spark, base_dir):
+    """Delivered records that cannot be valued, with every reason."""
     return audits.sales_quarantine(read_table(spark, base_dir, "sales_feed"),
                                    read_table(spark, base_dir, "product_feed"))
 
 
 def file_landing_audit(spark, base_dir):
+    """Per landed file: rows, records, repeats, corrections and late sales."""
     return audits.file_landing_audit(read_table(spark, base_dir, "sales_feed"))
 
 
 def duplicate_key_audit(spark, base_dir):
+    """Repeated stock keys and the extra enriched rows they create."""
     m = model(spark, base_dir)
     return audits.duplicate_key_audit(read_table(spark, base_dir, "stock_levels"), m.rows)
 
 
 def orphan_sales(spark, base_dir):
+    """Products named by current sales but unknown to the catalogue."""
     landed = read_landed(spark, base_dir)
     return audits.orphan_sales(current.dedup_sales(landed.sales_feed), landed.product_feed)
 
 
 def unsold_products(spark, base_dir):
+    """Current catalogue products with no valid sale."""
     m = model(spark, base_dir)
     return audits.unsold_products(m.catalog, m.rows)
 
 
 def products_sharing_title(spark, base_dir):
+    """Titles held by several products, which merge in profit by title."""
     return audits.products_sharing_title(catalog_current(spark, base_dir))
 
 
 def category_name_variants(spark, base_dir):
+    """Category spellings differing only in case or surrounding spaces."""
     return audits.category_name_variants(catalog_current(spark, base_dir))
 
 
 def stock_category_mismatch(spark, base_dir):
+    """Stock rows whose category disagrees with the catalogue."""
     return audits.stock_category_mismatch(read_table(spark, base_dir, "stock_levels"),
                                           catalog_current(spark, base_dir))
 
 
 def sales_at_fetch_price(spark, base_dir):
+    """Each current sale valued at its sale day's price and at today's."""
     landed = read_landed(spark, base_dir)
     return audits.sales_at_fetch_price(current.dedup_sales(landed.sales_feed),
                                        landed.product_feed)
 
 
 def stage_row_counts(spark, base_dir):
+    """Row counts at every stage of the enrichment."""
     landed = read_landed(spark, base_dir)
     m = sales_model(landed)
     return audits.stage_row_counts({
@@ -283,6 +334,7 @@ def stage_row_counts(spark, base_dir):
 # These write to a new folder inside the session's shared checkpoint folder.
 
 def ingest_raw_snapshots(spark, base_dir):
+    """Write raw snapshots of the three inputs; one row per snapshot written."""
     from tendero.plans.analytics import landed_snapshots
     from tendero.session import run_dir
     from tendero.sources.sinks import write_snapshots
@@ -292,6 +344,7 @@ def ingest_raw_snapshots(spark, base_dir):
 
 
 def replay_snapshot(spark, base_dir):
+    """Category totals recomputed from raw snapshots, reading only needed columns."""
     from tendero.plans.analytics import landed_snapshots, replay_category_ranking
     from tendero.session import run_dir
     from tendero.sources.sinks import write_snapshots
@@ -302,6 +355,7 @@ def replay_snapshot(spark, base_dir):
 
 
 def date_partitioned_snapshot(spark, base_dir):
+    """Store the enriched table by sale year/month/day; rows and units per partition."""
     from tendero.session import run_dir
     from tendero.sources.sinks import partition_summary, write_by_sale_day
 
@@ -311,6 +365,7 @@ def date_partitioned_snapshot(spark, base_dir):
 
 
 def sales_analytics_run(spark, base_dir):
+    """The whole stamped daily run; rows written per result."""
     from tendero.plans.analytics import run_sales_analytics
     from tendero.session import run_dir
 
@@ -319,6 +374,7 @@ def sales_analytics_run(spark, base_dir):
 
 
 def export_result_csvs(spark, base_dir):
+    """Export the result CSV files named with the run stamp; one row per file."""
     from tendero.plans.analytics import export_result_csvs as export
     from tendero.session import run_dir
 
