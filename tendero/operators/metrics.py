@@ -214,3 +214,29 @@ def sales_by_channel(rows: DataFrame) -> DataFrame:
              zero_if_null(F.sum("total_sale_value")).cast("double").alias("revenue"),
              zero_if_null(F.sum("rentabilidad")).cast("double").alias("profit"))
     )
+
+
+def returns_by_product(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Returned units per product beside units sold, for products with a return.
+
+    ``sales`` are current sales (one row per sale) and ``catalog`` the current
+    catalogue.  A negative quantity is a return.  Sales count once each (not
+    once per stock row) when their quantity is present and their product is
+    catalogued with a price, as in the enriched table.  ``return_rate_pct``
+    is returned over sold units, null when nothing was sold.
+    """
+    from tendero.functions.values import nan_to_null
+
+    priced = catalog.where(nan_to_null("price").isNotNull()).select(
+        F.col("id").alias("_pid"), "title", "category")
+    valid = sales.where(F.col("quantity").isNotNull()).join(
+        priced, F.col("product_id") == F.col("_pid"))
+    sold = F.when(F.col("quantity") > 0, F.col("quantity"))
+    returned = F.when(F.col("quantity") < 0, -F.col("quantity"))
+    per_product = valid.groupBy("product_id", "title", "category").agg(
+        zero_if_null(F.sum(sold)).cast("long").alias("sold_units"),
+        zero_if_null(F.sum(returned)).cast("long").alias("returned_units"),
+        F.count_if(F.col("quantity") < 0).alias("return_sales"))
+    return per_product.where(F.col("returned_units") > 0).withColumn(
+        "return_rate_pct",
+        F.when(F.col("sold_units") > 0, F.col("returned_units") / F.col("sold_units") * 100))

@@ -179,6 +179,13 @@ def sales_by_channel(spark, base_dir):
     return metrics.sales_by_channel(model(spark, base_dir).rows)
 
 
+def returns_by_product(spark, base_dir):
+    """Returned beside sold units per product with a return, and the return rate."""
+    landed = read_landed(spark, base_dir)
+    return metrics.returns_by_product(current.dedup_sales(landed.sales_feed),
+                                      current.catalog_current(landed.product_feed))
+
+
 def product_scorecard(spark, base_dir):
     """Per sold product: units, revenue, profit, margin and low-stock flag."""
     return metrics.product_scorecard(model(spark, base_dir).rows)

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "critical_stock_lines", "top_products_lines", "category_lines", "profit_lines", "kpi_lines",
     "check_lines", "normalize_sale_dates", "sales_quarantine", "file_landing_audit",
     "duplicate_key_audit", "orphan_sales", "unsold_products", "products_sharing_title",
-    "category_name_variants", "stock_category_mismatch", "sales_at_fetch_price", "stock_cover_days",
+    "category_name_variants", "stock_category_mismatch", "sales_at_fetch_price", "stock_cover_days", "returns_by_product",
     "stage_row_counts",
 ]
 
