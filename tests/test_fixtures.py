@@ -1,4 +1,4 @@
-"""Small hand-built inputs: the reference run's recorded results and edge cases."""
+"""Small hand-built inputs: a recorded daily run's results, and edge cases."""
 
 import math
 
@@ -64,7 +64,7 @@ def test_golden_results(golden):
     assert all(checks.values())
 
 
-# The report's table rows as the reference's recorded run printed them.
+# Table rows of the daily report recorded for the inputs above.
 RECORDED_CRITICAL = [
     "Mens Casual Premium Slim Fit T-Shirts               5           10          5",
     "Mens Casual Slim Fit                                3           10          7",
