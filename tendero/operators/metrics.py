@@ -1,11 +1,13 @@
 """Sales metrics: rankings, category totals, KPIs and top-k lists.
 
 Most results only need per-product totals, and every product row of the
-enriched table carries the same title, category and price.  So the enriched
-rows are first reduced by a hash aggregate to one row per product
-(``product_sales``), with partial aggregation before the shuffle, which also
-absorbs a product holding a large share of all sales.  The rankings, category
-totals and KPIs then aggregate that much smaller table.
+enriched table carries the same title, category and price.  The result
+functions therefore take a table of per-product totals: ``product_sales``
+(one hash aggregate, written once when several results share it, as the daily
+run does) or ``as_product_sales`` (the rows themselves, when a single result
+should aggregate straight to its own keys).  Either way every aggregate is
+combined partially on each task before its shuffle, which absorbs a product
+holding a large share of all sales.
 """
 
 from __future__ import annotations
@@ -32,6 +34,19 @@ def product_sales(rows: DataFrame) -> DataFrame:
     )
 
 
+def as_product_sales(rows: DataFrame) -> DataFrame:
+    """Enriched rows in the shape of ``product_sales``, each row its own group.
+
+    A single result then aggregates the rows once, straight to its own keys,
+    instead of first per product and then again; partial aggregation on each
+    task still absorbs a product with very many rows.
+    """
+    return rows.select(*PRODUCT_KEYS, F.lit(1).cast("long").alias("n_rows"),
+                       F.col("quantity").alias("units"),
+                       F.col("total_sale_value").alias("revenue"),
+                       F.col("rentabilidad").alias("profit"))
+
+
 def product_ranking(per_product: DataFrame) -> DataFrame:
     """Units sold per (product_id, title), highest first; null ids and titles left out."""
     return (

@@ -22,7 +22,8 @@ def model(spark: SparkSession, base_dir: str) -> SalesModel:
 
 
 def _per_product(spark, base_dir):
-    return metrics.product_sales(model(spark, base_dir).rows)
+    """Enriched rows shaped as per-product totals, so a single result aggregates once."""
+    return metrics.as_product_sales(model(spark, base_dir).rows)
 
 
 # --- current records ---------------------------------------------------------
@@ -166,7 +167,7 @@ def top_profitable_titles(spark, base_dir):
 
 def report_kpis(spark, base_dir):
     """Headline totals: rows, products, categories, units, revenue, profit, margin."""
-    return metrics.report_kpis(_per_product(spark, base_dir))
+    return metrics.report_kpis(metrics.product_sales(model(spark, base_dir).rows))
 
 
 def daily_category_sales(spark, base_dir):
