@@ -25,7 +25,7 @@ def word_count(text: Column) -> Column:
 def prose_share(text: Column) -> Column:
     """Share of letters and spaces among a text's characters, from 0.05 to 1."""
     letters = F.length(F.regexp_replace(text, r"[^\p{L} ]+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(letters / F.length(text), F.lit(0.05)))
+    return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.05)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,

@@ -87,18 +87,17 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rewrite(least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, totals, gone = [], [], []
-            for text, drop in zip(batch.column("text"), batch.column("drop")):
-                lines, drop = (text.as_py() or "").split("\n"), set(drop.as_py() or ())
-                kept = [x for x in lines if line_key(x, least) not in drop] if drop else lines
-                texts.append("\n".join(kept))
-                totals.append(len(lines))
-                gone.append(len(lines) - len(kept))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64()),
-                 pa.array(gone, pa.int64())], names=["id", "text", "n_lines", "n_dropped"])
+    def run(texts: pa.Array, drops: pa.Array) -> pa.Array:
+        kept_texts, totals, gone = [], [], []
+        for text, drop in zip(texts, drops):
+            lines, drop = (text.as_py() or "").split("\n"), set(drop.as_py() or ())
+            kept = [x for x in lines if line_key(x, least) not in drop] if drop else lines
+            kept_texts.append("\n".join(kept))
+            totals.append(len(lines))
+            gone.append(len(lines) - len(kept))
+        return pa.StructArray.from_arrays(
+            [pa.array(kept_texts, pa.string()), pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
+            names=["text", "n_lines", "n_dropped"])
 
     return run
 
@@ -184,15 +183,19 @@ class LineIndex:
             "shard", F.lit(0).alias("step"), F.lit(None).cast("binary").alias("key"), "filter")
         return kept.union(anew).union(same)
 
-    def clean(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def clean(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+              carry: list[str] = []) -> DataFrame:
         """The texts of ``docs`` without repeated lines, which stay in their largest holder only.
 
-        Returns the id, ``text``, ``n_lines`` (before) and ``n_dropped``, one row per input row.
+        Returns the id, ``text``, ``n_lines`` (before), ``n_dropped`` and the columns ``carry``, one
+        row per input row.
         A null text is one empty line.  Rows without an id keep all their lines.
         """
-        docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+        more = F.struct(*carry) if carry else F.lit(None).cast("int")
+        docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                           more.alias("more"))
         spread = F.pmod("doc", F.lit(SPREAD)).cast("int").alias("spread")
-        lines = self._held(docs).select("doc", "key", self._shard(), spread,
+        lines = self._held(docs.select("id", "text")).select("doc", "key", self._shard(), spread,
                                         F.lit(None).cast("binary").alias("filter"))
         filters = self._filters().select(
             F.lit(None).cast("long").alias("doc"), F.lit(None).cast("binary").alias("key"), "shard",
@@ -201,6 +204,8 @@ class LineIndex:
             "shard", "spread", F.col("key").isNotNull()).mapInArrow(_probe, "doc long, key binary")
         drops = likely.join(self.repeated(), "key").where("doc <> keeper").groupBy("doc").agg(
             F.collect_set("key").alias("drop"))
-        return docs.join(drops, docs.id == drops.doc, "left").select("id", "text", "drop").mapInArrow(
-            _rewrite(self.least), "id long, text string, n_lines long, n_dropped long"
-        ).withColumnRenamed("id", id_col)
+        rewritten = F.arrow_udf(_rewrite(self.least), "text string, n_lines long, n_dropped long",
+                                F.ArrowUDFType.SCALAR)("text", "drop")
+        return docs.join(drops, docs.id == drops.doc, "left").select(
+            F.col("id").alias(id_col), rewritten.alias("new"), "more").select(
+            id_col, "new.*", *[F.col("more")[c].alias(c) for c in carry])
