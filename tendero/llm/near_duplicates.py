@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tendero.llm.batches import small_batches
 from tendero.llm.components import connected_components
 from tendero.llm.words import draws, mix, shingle_set
 
@@ -200,6 +201,17 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     Needs ``spark.checkpoint.dir``.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with small_batches(docs.sparkSession):
+        profiles, groups = _grouped(rows, shingle, percent)
+    return profiles.join(groups, ["set_a", "set_b"], "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component")))
+        .otherwise(F.col("id")).alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+
+
+def _grouped(rows: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's set digest and size, and the group of each distinct set."""
     profiles = rows.mapInArrow(
         _profiles(shingle), "id long, n long, set_a long, set_b long, sig binary").checkpoint()
     classes = profiles.where("id IS NOT NULL AND n > 0").groupBy("set_a", "set_b").agg(
@@ -227,11 +239,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     found = connected_components(links).select(F.col("node"), "component")
     groups = classes.select("set_a", "set_b", "node").join(found, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component"))
-    return profiles.join(groups, ["set_a", "set_b"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component")))
-        .otherwise(F.col("id")).alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
+    return profiles, groups
 
 
 def _links_of_leftovers(near: DataFrame, links: DataFrame, sets: DataFrame,
