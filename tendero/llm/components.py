@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node each node of ``edges`` (``a``, ``b``: bigint) can reach.
@@ -18,10 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     kept = edges.where("a IS NOT NULL AND b IS NOT NULL").select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     state, before = kept.checkpoint(), None
+    tasks = 1 + state.count() // EDGES_PER_TASK
+    state = state.coalesce(tasks)
     while True:
         both = state.union(state.select("lo", "hi")).toDF("u", "v")
-        state = _to_smallest(both, "v > u")
-        state = _to_smallest(state.toDF("u", "v"), "true").checkpoint()
+        state = _to_smallest(both, "v > u").coalesce(tasks)
+        state = _to_smallest(state.toDF("u", "v"), "true").coalesce(tasks).checkpoint()
         now = state.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo") % 1_000_000_007)).first()
         if now == before:
             break
