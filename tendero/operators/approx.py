@@ -15,14 +15,15 @@ def approx_distinct_counts(rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFram
 
     Each task builds fixed-size HyperLogLog sketches (Apache DataSketches,
     built into Spark) in one pass, and the sketches are unioned; nothing grows
-    with the number of distinct values.
+    with the number of distinct values.  Categories are prefixed because sketches
+    ignore empty strings, which are a value of their own here.
     """
-    def estimate(col: str):
+    def estimate(col):
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)) \
             .cast("double")
 
     return rows.agg(estimate("product_id").alias("productos_est"),
-                    estimate("category").alias("categorias_est"),
+                    estimate(F.concat(F.lit("="), "category")).alias("categorias_est"),
                     estimate("sale_id").alias("ventas_est"))
 
 

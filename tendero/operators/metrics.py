@@ -217,12 +217,12 @@ def sales_by_channel(rows: DataFrame) -> DataFrame:
     Store codes arrive in several spellings (``WEB``, ``web``, `` APP``); the
     channel is the code with surrounding white space removed and upper-cased,
     and ``spellings`` lists the raw codes seen.  A missing code is its own
-    group (null channel).
+    group (null channel).  A sale that is enriched once per warehouse counts once.
     """
     from tendero.functions.values import strip_space
 
     return (
-        rows.groupBy(F.upper(strip_space("store_code")).alias("channel"))
+        rows.dropDuplicates(["sale_id"]).groupBy(F.upper(strip_space("store_code")).alias("channel"))
         .agg(F.sort_array(F.collect_set("store_code")).alias("spellings"),
              F.count_distinct("sale_id").alias("sales"),
              F.sum("quantity").alias("units"),

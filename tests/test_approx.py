@@ -33,3 +33,9 @@ def test_heavy_products_bounds(spark):
     assert {p for p, u in exact.items() if u >= 0.01 * total} <= set(listed)
     assert all(exact[p] >= 0.009 * total and abs(u - exact[p]) <= 0.001 * total
                for p, u in listed.items())
+
+
+def test_an_empty_category_is_counted(spark):
+    rows = spark.createDataFrame([(1, "", 1), (2, "a", 2), (3, None, 3)],
+                                 "product_id long, category string, sale_id long")
+    assert round(approx.approx_distinct_counts(rows).first().categorias_est) == 2

@@ -106,3 +106,23 @@ def test_analytics_run_is_stamped_and_replaces_only_its_run(spark, tmp_path):
     assert per_run == {"20250101_000000": first["merged"], "20250102_000000": first["merged"]}
     assert spark.read.parquet(f"{out}/raw/run_id=20250101_000000/sales").count() == \
         landed.sales_feed.count()
+
+
+def test_rerun_with_an_empty_result_replaces_the_old_rows(spark, tmp_path):
+    from tendero.sources.sinks import write_stamped
+
+    rows = spark.range(5)
+    for run, frame, count in (("a", rows, 5), ("b", rows, 5), ("a", rows.where("id < 0"), 0)):
+        write_stamped(frame, str(tmp_path / "r"), run)
+        assert spark.read.parquet(str(tmp_path / "r" / f"run_id={run}")).count() == count
+    assert spark.read.parquet(str(tmp_path / "r")).count() == 5
+
+
+def test_a_small_day_is_one_file(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tendero.sources.sinks import write_by_sale_day
+
+    rows = spark.range(400).repartition(16).select(
+        "id", F.format_string("2025-01-%02d", (F.col("id") % 5 + 1).cast("int")).alias("sale_date"))
+    write_by_sale_day(rows, str(tmp_path / "d"))
+    assert len(list((tmp_path / "d").rglob("*.parquet"))) == 5
