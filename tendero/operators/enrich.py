@@ -1,18 +1,14 @@
 """The enriched sales table: sales joined with stock and the current catalogue.
 
-Plan shape: the sales fact is left-joined on ``product_id`` to the stock rows
-and then to the catalogue.  Both dimensions are left to Spark's planner: it
-broadcasts a side only when its size is below the broadcast threshold and
-otherwise uses a sort-merge join, whose skewed partitions (one product may
-carry a large share of all sales) adaptive execution splits at run time.  The
-validity filter on the catalogue price turns the second join into an inner
-join and reaches the catalogue scan as ``IsNotNull``.
-
-The category total on every row is computed as a grouped aggregate joined back
-on the category, not as a window: a window would sort the whole fact table in
-as many partitions as there are categories, one of which may hold a third of
-all rows.  The totals (one row per category) are checkpointed, counted and
-broadcast, so the fact table is never shuffled by category.
+Plan shape: stock rows and the catalogue first meet in one product table, and the sales
+fact is then joined once, on ``product_id``.  The planner broadcasts the product table
+only when its size is below the broadcast threshold.  Otherwise both sides are shuffled
+for this join, so adaptive execution can split the partition of a product that carries a
+large share of all sales.
+
+The category total on every row depends on the row's product alone, so it is added to the
+product table: sales are summed per product, then per category, and the fact table is
+never shuffled by category.
 """
 
 from __future__ import annotations
@@ -24,25 +20,18 @@ from pyspark.sql import functions as F
 
 from tendero.operators.conform import Conformed, conform_inputs
 from tendero.operators.current import catalog_current, dedup_sales
-from tendero.operators.joins import join_checked_small
 from tendero.sources.tables import Landed
 
 KEY = "product_id"
 _CATALOG_HIT = "_catalog_hit"
+CATEGORY_UNITS = "ventas_totales_categoria"
 
 
-def left_join_suffixed(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
-    """Left equi-join on ``key``; other shared names get ``_x`` and ``_y`` suffixes.
-
-    The key keeps the left side's values and position.  Null keys match nothing.
-    """
-    common = {c for c in left.columns if c in right.columns and c != key}
-    lhs = left.select(*[F.col(f"`{c}`").alias(f"{c}_x" if c in common else c)
-                        for c in left.columns])
-    rhs = right.select(*[F.col(f"`{c}`").alias(f"{c}_y" if c in common else
-                                               ("_rkey" if c == key else c))
-                         for c in right.columns])
-    return lhs.join(rhs, lhs[key] == rhs["_rkey"], "left").drop("_rkey")
+def _joined_names(left: list[str], right: list[str]) -> tuple[list[str], list[str]]:
+    """Column names of both sides after a join: names they share get ``_x`` and ``_y``."""
+    shared = set(left) & set(right)
+    return ([f"{c}_x" if c in shared else c for c in left],
+            [f"{c}_y" if c in shared else c for c in right])
 
 
 def check_joined_columns(df: DataFrame) -> None:
@@ -53,19 +42,46 @@ def check_joined_columns(df: DataFrame) -> None:
                          f"columns: {df.columns}")
 
 
-def joined_sales(conformed: Conformed) -> DataFrame:
-    """Sales left-joined to stock, then to the catalogue, before invalid rows go.
+def joined_sales(conformed: Conformed, category_units: bool = False) -> DataFrame:
+    """Sales left-joined to stock and the catalogue, before invalid rows go.
 
-    Carries a private ``_catalog_hit`` flag telling whether a catalogue row
-    matched; ``valid_rows`` and ``dropped_rows`` drop it.
+    Null product ids match nothing.  Carries a private ``_catalog_hit`` flag telling whether
+    a catalogue row matched; ``valid_rows`` and ``dropped_rows`` drop it.  With
+    ``category_units`` each row also has ``ventas_totales_categoria``.
     """
-    with_stock = left_join_suffixed(conformed.sales, conformed.inventory)
     catalog = conformed.catalog.withColumn(_CATALOG_HIT, F.lit(True))
-    joined = left_join_suffixed(with_stock, catalog)
+    stock_columns = [c for c in conformed.inventory.columns if c != KEY]
+    catalog_columns = [c for c in catalog.columns if c != KEY]
+    sales_names, stock_names = _joined_names(conformed.sales.columns, stock_columns)
+    names, catalog_names = _joined_names(sales_names + stock_names, catalog_columns)
+
+    def named(df: DataFrame, key: str, old: list[str], new: list[str]) -> DataFrame:
+        return df.select(F.col(KEY).alias(key), *[F.col(f"`{o}`").alias(n) for o, n in zip(old, new)])
+
+    sales = conformed.sales.toDF(*names[:len(sales_names)])
+    products = named(conformed.inventory, "_stock_id", stock_columns, names[len(sales_names):]).join(
+        named(catalog, "_catalog_id", catalog_columns, catalog_names),
+        F.col("_stock_id") == F.col("_catalog_id"), "full").withColumn(
+        "_id", F.coalesce("_stock_id", "_catalog_id")).drop("_stock_id", "_catalog_id")
+    joined = sales.join(products, F.col(KEY) == F.col("_id"), "left").drop("_id")
     check_joined_columns(joined)
+    if category_units:
+        joined = sales.join(_add_category_units(products, sales), F.col(KEY) == F.col("_id"),
+                            "left").drop("_id")
     return joined
 
 
+def _add_category_units(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add the units of each product's category; a sale counts once per stock row."""
+    sold = sales.groupBy(F.col(KEY).alias("_sold_id")).agg(F.sum("quantity").alias("_units"))
+    totals = (
+        products.where(F.col("price").isNotNull() & F.col("category").isNotNull())
+        .join(sold, F.col("_id") == F.col("_sold_id"))
+        .groupBy(F.col("category").alias("_cat")).agg(F.sum("_units").alias(CATEGORY_UNITS))
+    )
+    return products.join(totals, F.col("category") == F.col("_cat"), "left").drop("_cat")
+
+
 def is_valid_sale() -> Column:
     """A joined row can be valued when its catalogue price and its quantity are present."""
     return F.col("price").isNotNull() & F.col("quantity").isNotNull()
@@ -86,13 +102,13 @@ def valid_rows(joined: DataFrame) -> DataFrame:
 
 
 def with_category_units(rows: DataFrame) -> DataFrame:
-    """Add ``ventas_totales_categoria``: units of the row's exact category (null for null)."""
+    """Add ``ventas_totales_categoria`` to stored rows: units of the row's exact category."""
     totals = (
         rows.where(F.col("category").isNotNull())
         .groupBy(F.col("category").alias("_cat"))
-        .agg(F.sum("quantity").alias("ventas_totales_categoria"))
+        .agg(F.sum("quantity").alias(CATEGORY_UNITS))
     )
-    return join_checked_small(rows, totals, rows["category"] == totals["_cat"]).drop("_cat")
+    return rows.join(totals, F.col("category") == F.col("_cat"), "left").drop("_cat")
 
 
 def dropped_rows(joined: DataFrame) -> DataFrame:
@@ -118,7 +134,12 @@ class SalesModel:
     @property
     def enriched(self) -> DataFrame:
         """The enriched sales table, with the category total on every row."""
-        return with_category_units(self.rows)
+        return _enriched(self.conformed)
+
+
+def _enriched(conformed: Conformed) -> DataFrame:
+    rows = valid_rows(joined_sales(conformed, category_units=True))
+    return rows.select(*[c for c in rows.columns if c != CATEGORY_UNITS], CATEGORY_UNITS)
 
 
 def sales_model(landed: Landed) -> SalesModel:
@@ -135,4 +156,4 @@ def sales_model(landed: Landed) -> SalesModel:
 
 def enrich_sales(products: DataFrame, sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Enrich already-current sales, catalogue and inventory frames (any input layout)."""
-    return with_category_units(valid_rows(joined_sales(conform_inputs(products, sales, inventory))))
+    return _enriched(conform_inputs(products, sales, inventory))

@@ -51,3 +51,32 @@ def test_filters_and_columns_reach_the_scan(spark):
                   .splitlines() if "sales_feed" in ln]
     assert sales_scan and all("store_code" not in ln and "source_file" not in ln
                               for ln in sales_scan)
+
+
+def test_enrichment_splits_a_hot_product(spark):
+    """Without broadcasts, the partition holding a tenth of all sales is read in parts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        enriched = jobs.enrich_sales(spark, data_dir("sf0.01"))
+        enriched.collect()
+        assert "skew=true" in plan_text(enriched)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_building_the_enriched_table_starts_no_job(spark):
+    spark.sparkContext.setJobGroup("enriched table", "")
+    jobs.enrich_sales(spark, data_dir("sf0.001"))
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("enriched table")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(started) == 0
