@@ -28,6 +28,10 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
         "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
         "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
         "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"})}
+# Parts of a table and what they stand in; other elements left open in between end before them.
+SECTIONS = {"thead", "tbody", "tfoot"}
+STANDS_IN = {**dict.fromkeys(["td", "th"], {"tr", "table"} | SECTIONS), "tr": {"table"} | SECTIONS,
+             **dict.fromkeys(["caption", *SECTIONS], {"table"})}
 IN_HEAD = set("base link meta title style script template noscript".split())
 WIDEST = 40
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -56,6 +60,15 @@ class _TreeBuilder(HTMLParser):
             if self.open[i].tag in borders:
                 return
 
+    def _back_to(self, tags: set[str]) -> None:
+        """Close what is open inside the innermost element of ``tags``, but no hidden container."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in tags:
+                del self.open[i + 1:]
+                return
+            if self.open[i].tag in HIDDEN - {"select"}:
+                return
+
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and len(self.open) > 1 and tag != "body":
             return
@@ -65,6 +78,8 @@ class _TreeBuilder(HTMLParser):
             self._end({"p"}, {"table", "td", "th", "li", "button", "caption", "object"})
         if tag in ENDS:
             self._end(*ENDS[tag])
+        if tag in STANDS_IN:
+            self._back_to(STANDS_IN[tag])
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self.handle_starttag("tr", [])
         element = _Element(tag, dict(attrs))
@@ -77,7 +92,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag not in ("html", "body"):
-            self._end({tag}, {"table"} if tag not in ("table", "div", "section", "article", "body") else set())
+            self._end({tag}, {"table"} if tag != "table" else set())
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and data.strip():
@@ -193,7 +208,9 @@ def _finish(element: _Element, items: list) -> list[str | _Block]:
         return [_Block(_flow(items), kind="cell", attrs=element.attrs)]
     if tag == "tr":
         cells = [x for x in items if isinstance(x, _Block) and x.kind == "cell"]
-        return [_Block([], kind="tr", cells=cells), *[x for x in items if not (isinstance(x, _Block) and x.kind == "cell")]]
+        row = _Block([], kind="tr", cells=cells)
+        row.lines = _table([row])  # shown if no table takes the row
+        return [row, *[x for x in items if not (isinstance(x, _Block) and x.kind == "cell")]]
     if tag == "table":
         return [_Block(_table(items), True)]
     if tag in ("ul", "ol", "menu"):

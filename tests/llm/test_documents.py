@@ -197,3 +197,18 @@ def test_pages_are_laid_out_as_text(spark):
     pages = spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")
     assert {r.page_id: r.text for r in render_pages(pages).collect()} == {1: text, 2: "", 3: ""}
     assert render_html("<div>" * 20_000 + "deep") == "deep"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><form><tr><td>a<td>b<tr><td>c<td>d</form></table>e", "a  b\nc  d\n\ne"),
+    ("<table><tr><form><td>a<td>b</form></table>", "a  b"),
+    ("<div><table><tr><td>a</div><td>b<tr><td>c<td>d</table></div>e", "a  b\nc  d\ne"),
+    ("<section><table></section><div><tr><td>a<tr><td>b</table></section>c", "a\nb\nc"),
+    ("<table><caption>t<tr><td>a</table>", "t\na"),
+    ("<div><tr><td>a<td>b</tr></div>c", "a  b\nc"),
+    ("<pre><tr><td>a<td>b</pre>c", "a  b\n\nc"),
+    ("<table><template><tr><td>no</template><tr><td>a</table>", "a"),
+    ("<table><tr><td>a<table><tr><td>b</div></table>c<td>d</table>", "a  d\n\nb\n\nc"),
+])
+def test_rows_show_wherever_they_stand(html, text):
+    assert render_html(html) == text
