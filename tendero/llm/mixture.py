@@ -53,19 +53,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "source",
                 text_col: str = "text", weights: tuple[float, ...] = (3, 1, 2),
-                share: float = 1.5, passes: float = 2, seed: int = 0) -> DataFrame:
+                share: float = 1.5, passes: float = 2, seed: int = 0,
+                row_col: str | None = None) -> DataFrame:
     """How often each document enters a mix whose sources meet target sizes in words.
 
     Returns one row per input row: the id, ``source``, ``size`` (words), ``source_size``,
     ``target`` (of its source, see ``source_targets``), ``copies`` (times taken) and ``taken``
-    (words taken).  A source ends within half the size of one document of its target.  The
+    (words taken); with ``row_col`` also the whole input row as a struct.  A source ends within half the size of one document of its target.  The
     same rows and ``seed`` give the same mix.  Better prose (``prose_share``) is likelier to be
-    taken once more.  Null texts have size 0, null sources form one source, and rows with equal
-    ids share one random draw.  Needs ``spark.checkpoint.dir``.
+    taken once more.  Null texts have size 0, null sources form one source, rows with equal ids
+    share one random draw, and rows without an id draw by their text.  Needs ``spark.checkpoint.dir``.
     """
     text, source = F.col(text_col), F.col(source_col).cast("string")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / 2.0 ** 53
+    drawn = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), text)).otherwise(
+        F.xxhash64(F.lit(seed), F.col(id_col)))
+    draw = (F.shiftrightunsigned(drawn, 11) + 0.5) / 2.0 ** 53
     rows = docs.select(
+        *([F.struct("*").alias("row")] if row_col else []), F.xxhash64(text).alias("digest"),
         F.col(id_col).alias("id"), source.alias("source"), word_count(text).alias("size"),
         (-F.ln(draw) / prose_share(text)).alias("key")).withColumn(
         "slot", F.least(F.lit(SLOTS - 1), F.floor((1 - F.exp(-F.col("key"))) * SLOTS))).withColumn(
@@ -80,7 +84,7 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "s
     offsets = slots.select("name", "slot", before.alias("before")).join(targets, "name")
 
     whole = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
-    inside = Window.partitionBy("name", "slot").orderBy("key", "id").rowsBetween(
+    inside = Window.partitionBy("name", "slot").orderBy("key", "id", "digest").rowsBetween(
         Window.unboundedPreceding, 0)
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
     return rows.withColumn("upto", F.sum("size").over(inside)).join(offsets, ["name", "slot"]) \
@@ -88,13 +92,11 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "s
         .withColumn("copies", (F.col("whole") + F.when(
             middle < F.col("target") - F.col("whole") * F.col("source_size"), 1).otherwise(0))) \
         .select(F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies",
-                (F.col("copies") * F.col("size")).alias("taken"))
+                (F.col("copies") * F.col("size")).alias("taken"),
+                *([F.col("row").alias(row_col)] if row_col else []))
 
 
-def repeat_to_mix(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The input rows as often as ``mix_sources`` takes them; ids must be unique and not null."""
-    mixed = mix_sources(docs, id_col=id_col, **options).where("copies > 0").select(
-        F.col(id_col).alias("_mixed_id"), F.col("copies").alias("_copies"))
-    return docs.join(mixed, docs[id_col] == F.col("_mixed_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *[docs[c] for c in docs.columns])
+def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
+    """The input rows, each as often as ``mix_sources`` takes it."""
+    return mix_sources(docs, row_col="row", **options).where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -278,8 +278,23 @@ def _links_of_leftovers(near: DataFrame, links: DataFrame, sets: DataFrame,
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The input rows without those that ``near_duplicate_groups`` does not keep."""
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, shingle=shingle,
+    """The input rows with only one row left of each group of nearly equal texts.
+
+    Groups are those of ``near_duplicate_groups``, but each row counts by itself: rows without an
+    id and rows that repeat an id are grouped by their own texts.  The row with the smallest id
+    stays, one without an id only if its whole group has none.  Of rows equal in id and text any
+    one stays.  Rows without words all stay.  Needs ``spark.checkpoint.dir``.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    groups = near_duplicate_groups(rows, id_col="_row", text_col=text_col, shingle=shingle,
                                    percent=percent)
-    dropped = groups.where("NOT kept").select(F.col(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("_dropped_id"), "left_anti")
+    ids = rows.select("_row", F.col(id_col).alias("id")).distinct()
+    kept = groups.groupBy("_row", "component_id").agg(F.count_if(F.col("n_shingles") > 0).alias("equal")) \
+        .join(ids, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "_row", "equal")).alias("least")) \
+        .select("least._row", "least.equal").checkpoint()
+    left = rows.join(kept.where("equal <= 1"), "_row", "left_semi")
+    several = kept.where("equal > 1")
+    if not several.isEmpty():
+        left = left.union(rows.join(several, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.drop("_row")

@@ -3,6 +3,7 @@
 All texts, labels and markup here are made up for the tests.
 """
 
+import collections
 import functools
 import itertools
 import os
@@ -72,6 +73,15 @@ def test_near_duplicates_keep_columns_and_take_empty_tables(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_near_duplicates_without_or_with_repeated_ids(spark):
+    a, b, c, d = (" ".join(words(i, 50, 10_000)) for i in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, a), (3, c), (3, d), (4, d), (None, b), (None, c + " more"), (None, "x y"),
+            (None, "x y"), (None, "z"), (None, None), (None, None), (5, ""), (5, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, a), (1, b), (3, c), (3, d), (None, "x y"), (None, "z"), (None, None), (None, None), (5, ""), (5, "")], key=str)
+
+
 def plain_clean(docs):
     low = {i: i + 32 for i in range(65, 91)}
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate(low)
@@ -114,6 +124,20 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_repeats_rows_without_or_with_repeated_ids(spark):
+    rows = [(None if i % 3 else i // 6, " ".join(words(i // 2, 5 + i % 2)), "ab"[i % 2], i) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long")
+    mixed = mix_sources(docs, row_col="whole").collect()
+    assert sorted(r.whole.row for r in mixed) == list(range(600))
+    taken = repeat_to_mix(docs)
+    assert taken.columns == docs.columns
+    got = collections.Counter(r.row for r in taken.collect())
+    for source in "ab":
+        target = next(r.target for r in mixed if r.source == source)
+        assert abs(sum(n * len(rows[i][1].split()) for i, n in got.items() if rows[i][2] == source) - target) <= 3
+    assert set(got.values()) <= {1, 2}
+
+
 def test_targets_share_what_small_sources_cannot_give(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 900), ("c", 0)], "source string, size long")
     got = {r.source: r.target for r in source_targets(sizes, (3, 1, 2), 1.5, 2).collect()}
