@@ -148,7 +148,8 @@ def fit_languages(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", t
                   lang_col: str = "lang", sample: int = 400) -> LanguageModel:
     """Learn from at most ``sample`` documents per language, picked by a hash of their id.
 
-    ``vocabulary`` is the path of a sentencepiece model.  Rows without text, id or language are
+    ``vocabulary`` is the path of a sentencepiece model.  Runs without white space, as in Chinese or
+    Thai, are learned in parts of at most 64 characters.  Rows without text, id or language are
     left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -157,8 +158,8 @@ def fit_languages(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", t
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select(
         F.col("id").alias("picked"), F.col("lang").alias("known")).distinct()
     words = rows.join(F.broadcast(picked), (F.col("id") == F.col("picked")) & (F.col("lang") == F.col("known"))) \
-        .select("lang", F.explode(F.split("text", r"\s+")).alias("word")) \
-        .where("length(word) BETWEEN 1 AND 64").groupBy("lang", "word").count().toPandas()
+        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"\S{1,64}"), F.lit(0))).alias("word")) \
+        .groupBy("lang", "word").count().toPandas()
     table = words.pivot_table(index="word", columns="lang", values="count", fill_value=0, sort=True)
     return train(list(table.columns), read_pieces(vocabulary), list(table.index), table.to_numpy(float))
 

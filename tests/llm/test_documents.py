@@ -214,6 +214,14 @@ def test_languages_are_told_apart(spark):
         assert r.lang_pred == ("und" if r.doc_id >= 900 else r.lang)
 
 
+def test_languages_without_spaces_are_learned(spark):
+    say = {"ja": "これ は 私 の 本 です 日本 から 来た", "th": "ผม ไป ที่ บ้าน และ กิน ข้าว ครับ", "en": "the of and with that this"}
+    rows = [(i, "".join(random.Random(i).choices(say[k].split(), k=90)), k) for i, k in enumerate(list(say) * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert all(r.lang_pred == r.lang for r in language.tell_languages(docs, model).collect())
+
+
 def test_pages_are_laid_out_as_text(spark):
     html = ("<head><title>T</title><body><h1>Head</h1>a <b>b</b>\n c<p>one<p>two<br>three<ul><li>x<li>y</ul>"
             "<table><tr><th>Name<th>Qty<tr><td>Pear<td>3</table><div hidden>no</div><script>var t='</p>'</script>end")
