@@ -46,26 +46,32 @@ class ToxicityModel:
 
 
 def choose_terms(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose share differs most surely between toxic and other texts."""
+    """The terms whose share differs most surely between toxic and other texts.
+
+    Only terms that occur are counted, so memory follows the texts, not the number of places.
+    """
     places = np.concatenate([np.zeros(0, np.uint32), *rows])
-    label = np.repeat(toxic, [len(r) for r in rows])
-    both = np.bincount(places, minlength=1 << BITS)
-    bad = np.bincount(places[label == 1], minlength=1 << BITS)
+    bad_places, bad_counts = np.unique(
+        places[np.repeat(toxic == 1, [len(r) for r in rows])], return_counts=True)
+    terms, both = np.unique(places, return_counts=True)
+    del places
+    bad = np.zeros(len(terms), np.int64)
+    bad[np.searchsorted(terms, bad_places)] = bad_counts
+    terms, both, bad = terms[both >= 5], both[both >= 5], bad[both >= 5]
     n_bad, n = max(1, toxic.sum()), max(1, len(toxic))
     share = both / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n) * (1 / n_bad + 1 / max(1, n - n_bad)))
     surety = np.abs(bad / n_bad - (both - bad) / max(1, n - n_bad)) / spread
-    surety[(both < 5) | (surety < 5)] = 0
     best = np.argsort(-surety, kind="stable")[:CHOSEN]
-    return np.sort(best[surety[best] > 0]).astype(np.uint32)
+    return np.sort(terms[best[surety[best] >= 5]])
 
 
 def train(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 40) -> ToxicityModel:
     """Fit the machine to the terms and labels (0 or 1) of texts by Adam on the log loss."""
     terms = choose_terms(rows, toxic)
-    x = np.zeros((len(rows), len(terms)), np.float32)
+    x = np.zeros((len(rows), len(terms)), bool)
     for i, row in enumerate(rows):
-        x[i, np.flatnonzero(np.isin(terms, row, assume_unique=True))] = 1
+        x[i, np.flatnonzero(np.isin(terms, row, assume_unique=True))] = True
     start = (draws(7, len(terms) * RANK).reshape(-1, RANK) / 2.0 ** 64 - 0.5) * 0.1
     state = [np.full(1, -2.0), np.zeros(len(terms)), start]
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
@@ -74,7 +80,7 @@ def train(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 40) -> Toxici
         for i in range(0, len(rows), 256):
             part = order[i:i + 256]
             bias, w, v = state
-            xb = x[part]
+            xb = x[part].astype(np.float32)
             sums = xb @ v
             z = bias + xb @ w + 0.5 * ((sums ** 2).sum(1) - (xb @ v ** 2).sum(1))
             off = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic[part]) / len(part)
