@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tendero.llm.byte_pairs import decode_ids, encode_texts
+from tendero.llm.hard_negatives import mine_hard_negatives
 from tendero.llm.language import fit_languages, tell_languages
 from tendero.llm.mixture import mix_sources
 from tendero.llm.near_duplicates import near_duplicate_groups
+from tendero.llm.packing import cut_documents, pack_pieces
+from tendero.llm.phrases import mine_phrases
 from tendero.llm.rendered_text import render_pages
 from tendero.llm.repeated_lines import LineIndex
 from tendero.llm.toxicity import fit_toxicity, score_toxicity
@@ -93,3 +96,29 @@ def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups among the embeddings at a cosine of 0.9."""
     shared_dir(spark)
     return link_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 1,024 tokens."""
+    pieces = cut_documents(_table(spark, base_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, scored in whole numbers.
+
+    Every seventh vector gets the next label, so that some neighbours carry a wrong one.
+    """
+    vectors = _table(spark, base_dir, "embeddings").where(F.forall(
+        F.coalesce("embedding", F.array()),
+        lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.select("vec_id", label.alias("label"), whole.alias("embedding")),
+                               F.col("vec_id") % 100 == 0)
+
+
+def phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return mine_phrases(_table(spark, base_dir, "documents"))
