@@ -5,6 +5,9 @@ first words' ids, whose leaves are hash containers that burst into a node when t
 the trie holds too many runs, its largest subtrees leave whole, as sorted runs.  All runs of one
 range of prefixes meet in one partition, which merges them and keeps the frequent phrases.
 
+Pairs are counted first.  A longer phrase is frequent only if all its pairs are, so a second pass
+follows frequent pairs alone.  Its prefixes have three words, which spreads a very common pair.
+
 A word's id is a 64-bit hash of its bytes; two different phrases are taken for one with a chance
 of about 2**-64 per pair.
 """
@@ -26,8 +29,7 @@ LONGEST = 5
 BURST = 32_768               # entries of a hash container before it becomes a node
 HELD = 800_000               # entries of a task's tries before subtrees leave
 WORDS_PER_PARTITION = 2_000_000
-SENT_WORDS = 4_000_000       # frequent words sent to all tasks at most (8 bytes each)
-HOT_WORDS = 100_000          # most words whose prefixes are dealt by a third word
+SENT = 4_000_000             # frequent words or pairs sent to all tasks at most (8 bytes each)
 
 _CUTS, _SPACES = b".,;:!?\n\v\f\r", b" \t"
 _CUT, _APART = np.zeros(256, bool), np.zeros(256, bool)
@@ -57,37 +59,48 @@ def word_ids(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(ids, np.uint64(1)), piece
 
 
-def word_runs(text: str, frequent: np.ndarray | None = None) -> Iterator[np.ndarray]:
-    """For each word that another follows in its piece: that word and up to four next ones.
+def prefix_ids(runs: np.ndarray, words: int) -> np.ndarray:
+    """A number for the first ``words`` words of each run."""
+    out = mix(runs[:, 0])
+    for k in range(1, words):
+        out = mix(out * _STEP + runs[:, k])
+    return out
+
+
+def _among(ids: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """Which ids are in the sorted array ``known``; all of them without one."""
+    if known is None or not len(known):
+        return np.full(len(ids), known is None)
+    return known[np.minimum(np.searchsorted(known, ids), len(known) - 1)] == ids
+
 
-    Rows are padded with 0.  With ``frequent`` (sorted ids), every other word ends a piece.
+def word_runs(text: str, span: int = LONGEST, words: np.ndarray | None = None,
+              pairs: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each word that another follows in its piece: that word and the next ones, ``span`` at most.
+
+    Rows are padded with 0.  With ``words`` or ``pairs`` (sorted ids of words, and of pairs by
+    ``prefix_ids``) a run ends before any other word or pair.
     """
-    held, held_piece, last = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+    held, joined, last = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     for data in (*blocks(text), None):
         if data is not None:
             ids, piece = word_ids(data)
             piece = piece + last
             last += int(np.count_nonzero(_CUT[data]))
-            if frequent is not None and len(ids):
-                known = frequent[np.minimum(np.searchsorted(frequent, ids), len(frequent) - 1)] == ids \
-                    if len(frequent) else np.zeros(len(ids), bool)
-                ids = np.where(known, ids, np.uint64(0))
-            held, held_piece = np.concatenate([held, ids]), np.concatenate([held_piece, piece])
-        ready = len(held) if data is None else max(0, len(held) - LONGEST + 1)
-        runs = np.zeros((ready, LONGEST), np.uint64)
-        runs[:, 0], follows = held[:ready], held[:ready] != 0
-        for k in range(1, LONGEST):
+            ids = np.where(_among(ids, words), ids, np.uint64(0))
+            held, joined = np.concatenate([held, ids]), np.concatenate([joined, piece])
+        ready = len(held) if data is None else max(0, len(held) - span + 1)
+        after = (joined[1:] == joined[:-1]) & (held[1:] != 0) & (held[:-1] != 0)
+        if pairs is not None:
+            after &= _among(prefix_ids(np.column_stack([held[:-1], held[1:]]), 2), pairs)
+        runs, follows = np.zeros((ready, span), np.uint64), np.ones(ready, bool)
+        runs[:, 0] = held[:ready]
+        for k in range(1, span):
             there = max(0, min(ready, len(held) - k))
-            follows = follows[:there] & (held_piece[k:k + there] == held_piece[:there]) & (held[k:k + there] != 0)
+            follows = follows[:there] & after[k - 1:k - 1 + there]
             runs[:there, k] = np.where(follows, held[k:k + there], np.uint64(0))
         yield runs[runs[:, 1] != 0]
-        held, held_piece = held[ready:], held_piece[ready:]
-
-
-def prefix_ids(runs: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """A number for the first two words of each run, or three where the first is in ``hot``."""
-    first = mix(mix(runs[:, 0]) * _STEP + runs[:, 1])
-    return np.where(np.isin(runs[:, 0], hot), mix(first * _STEP + runs[:, 2]), first)
+        held, joined = held[ready:], joined[ready:]
 
 
 class RunTrie:
@@ -150,21 +163,32 @@ def _from_planes(data: bytes) -> np.ndarray:
 _RUN = ["part", "lang", "ids", "places", "counts"]
 
 
-def _sorted_runs(lang: str, items: list[tuple[bytes, int]], parts: int) -> pa.RecordBatch:
-    """One row per partition that the subtree's runs belong to."""
-    table = np.frombuffer(b"".join(key for key, _ in items), ">u8").reshape(-1, LONGEST + 1)
+def _sorted_runs(lang: str, items: list[tuple[bytes, int]], parts: int, words: np.ndarray | None
+                 ) -> pa.RecordBatch:
+    """One row per partition that the subtree's runs belong to.
+
+    Words are places in ``words``, the list that all tasks know, or else in the row's own ``ids``.
+    """
+    table = np.frombuffer(b"".join(key for key, _ in items), ">u8").reshape(len(items), -1).astype(np.uint64)
     counts = np.fromiter((n for _, n in items), np.int64, len(items))
-    part = ((table[:, 0].astype(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part = ((table[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     rows = []
     for a, b in zip(edges, edges[1:]):
-        ids, places = np.unique(table[a:b, 1:].T.astype(np.uint64), return_inverse=True)
+        runs = table[a:b, 1:].T
+        if words is None:
+            ids, places = np.unique(runs, return_inverse=True)
+        else:
+            ids, places = words[:0], np.where(runs == 0, 0, np.searchsorted(words, runs) + 1)
         rows.append((int(part[a]), lang, ids.tobytes(), _planes(places.ravel()), _planes(counts[a:b])))
     kinds = [pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=_RUN)
 
 
-def _count_runs(frequent: np.ndarray | None, hot: np.ndarray, parts: int):
+def _count_runs(span: int, words: np.ndarray | None, pairs: np.ndarray | None, parts: int):
+    """Count runs of ``span`` words at most, and of at least as many as their prefix has."""
+    prefix = min(span, 3)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, RunTrie] = {}
 
@@ -176,7 +200,7 @@ def _count_runs(frequent: np.ndarray | None, hot: np.ndarray, parts: int):
             for size, lang, digit in sizes:
                 if held <= most or not size:
                     return
-                yield _sorted_runs(lang, tries[lang].take(digit), parts)
+                yield _sorted_runs(lang, tries[lang].take(digit), parts, words)
                 held -= size
 
         for batch in batches:
@@ -185,46 +209,38 @@ def _count_runs(frequent: np.ndarray | None, hot: np.ndarray, parts: int):
                 texts.setdefault(lang, []).append(text)
             for lang, group in texts.items():
                 trie = tries.setdefault(lang, RunTrie())
-                for runs in word_runs("\n".join(group), frequent):
-                    prefixes = prefix_ids(runs, hot)
+                for runs in word_runs("\n".join(group), span, words, pairs):
+                    runs = runs[runs[:, prefix - 1] != 0]
+                    prefixes = prefix_ids(runs, prefix)
                     order = np.argsort(prefixes)
                     keys = np.column_stack([prefixes, runs])[order].astype(">u8")
-                    trie.add(prefixes[order], keys.view(f"V{8 * LONGEST + 8}").ravel().tolist())
+                    trie.add(prefixes[order], keys.view(f"V{8 * span + 8}").ravel().tolist())
                     if sum(t.size for t in tries.values()) > HELD:
                         yield from leave(HELD // 2)
         yield from leave(0)
     return run
 
 
-def _merge_runs(hot: np.ndarray, least: int):
-    """Add up the runs of one partition and return every phrase that is frequent.
-
-    Phrases of two words whose first is in ``hot`` may lie in several partitions; they are all
-    returned, to be added up afterwards.
-    """
+def _merge_runs(span: int, words: np.ndarray | None, least: int):
+    """Add up the runs of one partition and return every phrase that is frequent."""
     def run(table: pa.Table) -> pa.Table:
         found: list[tuple[str, np.ndarray, np.ndarray]] = []
         for lang in table.column("lang").unique().to_pylist():
-            words, counts = [], []
+            parts, counts = [], []
             for row in table.filter(pa.compute.equal(table["lang"], lang)).to_pylist():
-                places = _from_planes(row["places"]).reshape(LONGEST, -1)
-                words.append(np.frombuffer(row["ids"], np.uint64)[places])
+                ids = np.frombuffer(row["ids"], np.uint64) if words is None else np.append(np.uint64(0), words)
+                parts.append(ids[_from_planes(row["places"]).reshape(span, -1)])
                 counts.append(_from_planes(row["counts"]).astype(np.int64))
-            runs, count = np.concatenate(words, axis=1), np.concatenate(counts)
-            key = mix(runs[0])
-            for k in range(1, LONGEST):
-                key = mix(key * _STEP + runs[k])
-                there = runs[k] != 0
-                runs, count, key = runs[:, there], count[there], key[there]
-                _, first, group = np.unique(key, return_index=True, return_inverse=True)
+            runs, count = np.concatenate(parts, axis=1), np.concatenate(counts)
+            for k in range(min(span, 3), span + 1):
+                there = runs[k - 1] != 0
+                runs, count = runs[:, there], count[there]
+                _, first, group = np.unique(prefix_ids(runs.T, k), return_index=True, return_inverse=True)
                 total = np.zeros(len(first), np.int64)
                 np.add.at(total, group, count)
                 enough = total >= least
-                if k == 1:
-                    enough |= np.isin(runs[0][first], hot)
-                found.append((lang, runs[:k + 1, first[enough]].T.astype(np.int64), total[enough]))
-                stays = enough[group]
-                runs, count, key = runs[:, stays], count[stays], key[stays]
+                found.append((lang, runs[:k, first[enough]].T.astype(np.int64), total[enough]))
+                runs, count = runs[:, enough[group]], count[enough[group]]
         lists = [pa.ListArray.from_arrays(np.arange(len(w) + 1, dtype=np.int32) * w.shape[1], w.ravel())
                  for _, w, _ in found]
         return pa.table({
@@ -251,22 +267,31 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def count_phrases(texts: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+def _known(rows: DataFrame, columns: list[str]) -> np.ndarray | None:
+    """Sorted ids of all rows' words or pairs, or None if there are too many to send to all tasks."""
+    found = rows.select(*columns).distinct().limit(SENT + 1).toPandas().to_numpy(np.int64).astype(np.uint64)
+    if len(found) > SENT:
+        return None
+    return np.unique(found[:, 0] if len(columns) == 1 else prefix_ids(found, len(columns)))
+
+
+def count_phrases(texts: DataFrame, words: DataFrame, total: int, least: int, folder: str) -> DataFrame:
     """Phrases of two to five words found at least ``least`` times: ``lang``, ``words``, ``n``.
 
-    ``words`` holds the frequent words (``id``, ``n``) of ``total`` word occurrences.
+    ``words`` holds the frequent words (``id``) of ``total`` word occurrences.  The result is
+    stored in ``folder``.
     """
-    spark = texts.sparkSession
-    parts = 1 + total // WORDS_PER_PARTITION
-    known = words.select("id").distinct().limit(SENT_WORDS + 1).toPandas().id.to_numpy(np.int64)
-    frequent = np.sort(known.astype(np.uint64)) if len(known) <= SENT_WORDS else None
-    # At most HOT_WORDS words can hold this share of all occurrences.
-    share = total // min(parts, HOT_WORDS) + 1
-    hot = words.where(F.col("n") >= share).select("id").distinct().toPandas().id.to_numpy(np.int64).astype(np.uint64)
-    runs = texts.mapInArrow(_count_runs(frequent, hot, parts),
-                            "part bigint, lang string, ids binary, places binary, counts binary")
-    merged = runs.groupBy("part").applyInArrow(_merge_runs(hot, least), "lang string, words array<bigint>, n bigint")
-    return merged.groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    parts, known, pairs = 1 + total // WORDS_PER_PARTITION, _known(words, ["id"]), None
+    for span in (2, LONGEST):
+        runs = texts.mapInArrow(_count_runs(span, known, pairs, parts),
+                                "part bigint, lang string, ids binary, places binary, counts binary")
+        runs.groupBy("part").applyInArrow(
+            _merge_runs(span, known, least), "lang string, words array<bigint>, n bigint").write.parquet(
+            f"{folder}/span={span}")
+        counted = texts.sparkSession.read.parquet(f"{folder}/span={span}")
+        if span == 2:
+            pairs = _known(counted.select(F.col("words")[0].alias("a"), F.col("words")[1].alias("b")), ["a", "b"])
+    return texts.sparkSession.read.parquet(folder).drop("span")
 
 
 def _without_absorbed(phrases: DataFrame, share: int) -> DataFrame:
@@ -302,8 +327,7 @@ def mine_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
     words = spark.read.parquet(f"{folder}/frequent")
     total = counted.agg(F.sum("n")).first()[0] or 0
     with small_batches(spark):
-        count_phrases(texts, words, total, least).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.parquet(f"{folder}/phrases")
+        phrases = count_phrases(texts, words, total, least, f"{folder}/phrases")
 
     counts = phrases.unionByName(words.select("lang", F.array("id").alias("words"), "n"))
     left, right = (counts.select("lang", F.col("words").alias(side), F.col("n").alias(n))

@@ -45,14 +45,14 @@ def _rows():
 
 
 def test_equals_plain_counting(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "WORDS_PER_PARTITION", 700)      # several partitions, with hot words
+    monkeypatch.setattr(phrases, "WORDS_PER_PARTITION", 700)      # several partitions
     docs = spark.createDataFrame([(*r, "x", 1) for r in _rows()], "lang string, text string, word string, n int")
     found = mine_phrases(docs.repartition(3), least=5, keep=50)
     assert sorted(map(tuple, found.collect())) == _plain(_rows(), 5, 50)
 
 
-def test_counting_without_the_list_of_frequent_words(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "SENT_WORDS", 3)
+def test_counting_without_lists_of_frequent_words_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SENT", 3)
     docs = spark.createDataFrame(_rows(), "lang string, text string")
     assert sorted(map(tuple, mine_phrases(docs, least=8).collect())) == _plain(_rows(), 8, 2000)
 
