@@ -387,3 +387,22 @@ def export_result_csvs(spark, base_dir):
     from tendero.session import run_dir
 
     return export(spark, read_landed(spark, base_dir), run_dir(spark, "export_result_csvs"))
+
+
+def parse_landed_sales(spark, base_dir):
+    """One typed row per sale of the landed CSV files; unusable files and records go aside."""
+    from tendero.plans import landed_files
+    from tendero.session import run_dir
+
+    return landed_files.parse_landed_sales(
+        read_table(spark, base_dir, "landed_files"), f"{run_dir(spark, 'parse_landed_sales')}/sales"
+    ).drop("landed_at")
+
+
+def daily_run_from_files(spark, base_dir):
+    """The whole daily run from landed files and raw responses; totals and deficit per product."""
+    from tendero.plans.landed_files import run_from_files
+    from tendero.session import run_dir
+
+    return run_from_files(spark, *(read_table(spark, base_dir, t) for t in (
+        "landed_files", "catalog_payloads", "product_feed")), run_dir(spark, "daily_run_from_files"))

@@ -55,9 +55,29 @@ STOCK_LEVELS = T.StructType([
     T.StructField("counted_at", T.TimestampType()),
 ])
 
+# One row per stock count, the history behind STOCK_LEVELS.
+STOCK_COUNTS = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("warehouse", T.StringType()),
+    T.StructField("counted_at", T.TimestampType()),
+    T.StructField("current_stock", T.LongType()),
+    T.StructField("min_stock", T.LongType()),
+])
+
+# One row per delivered CSV file, as text.
+LANDED_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 LANDING_SCHEMAS = {
     "product_feed": PRODUCT_FEED,
     "catalog_payloads": CATALOG_PAYLOADS,
     "sales_feed": SALES_FEED,
     "stock_levels": STOCK_LEVELS,
+    "stock_counts": STOCK_COUNTS,
+    "landed_files": LANDED_FILES,
 }
