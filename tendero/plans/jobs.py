@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tendero.operators import approx, audits, current, metrics, quality, stock
+from tendero.operators import approx, audits, current, history, metrics, quality, stock
 from tendero.operators.conform import conform_inputs
 from tendero.operators.enrich import SalesModel, dropped_rows, sales_model
 from tendero.plans import report
@@ -338,6 +338,30 @@ def stage_row_counts(spark, base_dir):
     }, m.joined)
 
 
+# --- history -----------------------------------------------------------------
+
+def run_history_backfill(spark, base_dir):
+    """What the daily run would have reported at the end of every month."""
+    return history.run_history(*(read_table(spark, base_dir, t)
+                                 for t in ("sales_feed", "product_feed", "stock_counts")))
+
+
+def month_restatements(spark, base_dir):
+    """Each sales month's units and revenue when it closed, and as known now."""
+    return history.month_restatements(read_table(spark, base_dir, "sales_feed"),
+                                      catalog_current(spark, base_dir))
+
+
+def stock_movement(spark, base_dir):
+    """Monthly stock ledger per warehouse."""
+    return history.stock_movement(read_table(spark, base_dir, "stock_counts"))
+
+
+def stock_out_periods(spark, base_dir):
+    """Every period in which a product was out of stock in a warehouse."""
+    return history.stock_out_periods(read_table(spark, base_dir, "stock_counts"))
+
+
 # --- sources, sinks and runs -------------------------------------------------
 # These write to a new folder inside the session's shared checkpoint folder.
 

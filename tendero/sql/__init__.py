@@ -18,10 +18,10 @@ UTC_BLOCKS = [
     ("products_utc", "product_feed", "fetched_at"),
     ("stock_utc", "stock_levels", "counted_at"),
     ("payloads_utc", "catalog_payloads", "received_at"),
+    ("counts_utc", "stock_counts", "counted_at"),
 ]
 
 
-
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 

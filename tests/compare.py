@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["product_feed", "sales_feed", "stock_levels", "catalog_payloads"]
+TABLES = ["product_feed", "sales_feed", "stock_levels", "catalog_payloads", "stock_counts"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
