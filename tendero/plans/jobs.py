@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tendero.operators import approx, audits, current, history, metrics, quality, stock
+from tendero.operators import approx, audits, current, history, insights, metrics, quality, stock
 from tendero.operators.conform import conform_inputs
 from tendero.operators.enrich import SalesModel, dropped_rows, sales_model
 from tendero.plans import report
@@ -338,6 +338,40 @@ def stage_row_counts(spark, base_dir):
     }, m.joined)
 
 
+# --- analyses ----------------------------------------------------------------
+
+def _valued(spark, base_dir):
+    return insights.valued_sales(dedup_sales(spark, base_dir), catalog_current(spark, base_dir))
+
+
+def dashboard_cube(spark, base_dir):
+    """Sales by month, category and channel with every subtotal."""
+    return insights.dashboard_cube(_valued(spark, base_dir))
+
+
+def quantity_outliers(spark, base_dir):
+    """Current sales with more than ten times their product's median quantity."""
+    return insights.quantity_outliers(dedup_sales(spark, base_dir))
+
+
+def abc_classes(spark, base_dir):
+    """Each sold product's class by its share of revenue."""
+    from tendero.session import run_dir
+
+    return insights.abc_classes(insights.product_revenue(_valued(spark, base_dir)),
+                                f"{run_dir(spark, 'abc_classes')}/revenue")
+
+
+def price_change_effect(spark, base_dir):
+    """Units sold in the 28 days before and after every price change."""
+    return insights.price_change_effect(dedup_sales(spark, base_dir), read_table(spark, base_dir, "product_feed"))
+
+
+def demand_forecast(spark, base_dir):
+    """Each product's forecast for the next 28 days, with a backtest on the last ones."""
+    return insights.demand_forecast(dedup_sales(spark, base_dir))
+
+
 # --- history -----------------------------------------------------------------
 
 def run_history_backfill(spark, base_dir):
