@@ -1,14 +1,15 @@
 """The enriched sales table: sales joined with stock and the current catalogue.
 
-Plan shape: stock rows and the catalogue first meet in one product table, and the sales
-fact is then joined once, on ``product_id``.  The planner broadcasts the product table
-only when its size is below the broadcast threshold.  Otherwise both sides are shuffled
-for this join, so adaptive execution can split the partition of a product that carries a
-large share of all sales.
+Plan shape: while the stock rows and the catalogue are below Spark's broadcast threshold,
+sales meet each of them where they lie.  Beyond it both first meet in one product table, and
+the sales fact is joined once, on ``product_id``, by a sort-merge join: adaptive execution can
+then split the partition of a product that carries a large share of all sales.  The sales are
+never the broadcast side.
 
 The category total on every row depends on the row's product alone, so it is added to the
-product table: sales are summed per product, then per category, and the fact table is
-never shuffled by category.
+products: sales are summed per product, then per category, and the fact table is never
+shuffled by category.  Results that need only sums per product (``sold_products``) sum the
+sales before they meet the products at all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tendero.operators.conform import Conformed, conform_inputs
 from tendero.operators.current import catalog_current, dedup_sales
-from tendero.sources.tables import Landed
+from tendero.sources.tables import Landed, below_broadcast_threshold
 
 KEY = "product_id"
 _CATALOG_HIT = "_catalog_hit"
@@ -59,27 +60,50 @@ def joined_sales(conformed: Conformed, category_units: bool = False) -> DataFram
         return df.select(F.col(KEY).alias(key), *[F.col(f"`{o}`").alias(n) for o, n in zip(old, new)])
 
     sales = conformed.sales.toDF(*names[:len(sales_names)])
-    products = named(conformed.inventory, "_stock_id", stock_columns, names[len(sales_names):]).join(
-        named(catalog, "_catalog_id", catalog_columns, catalog_names),
-        F.col("_stock_id") == F.col("_catalog_id"), "full").withColumn(
+    stock = named(conformed.inventory, "_stock_id", stock_columns, names[len(sales_names):])
+    known = named(catalog, "_catalog_id", catalog_columns, catalog_names)
+    products = stock.join(known, F.col("_stock_id") == F.col("_catalog_id"), "full").withColumn(
         "_id", F.coalesce("_stock_id", "_catalog_id")).drop("_stock_id", "_catalog_id")
-    joined = sales.join(products, F.col(KEY) == F.col("_id"), "left").drop("_id")
-    check_joined_columns(joined)
+    check_joined_columns(sales.join(products, F.col(KEY) == F.col("_id"), "left"))
+    small = below_broadcast_threshold(stock, known)
     if category_units:
-        joined = sales.join(_add_category_units(products, sales), F.col(KEY) == F.col("_id"),
-                            "left").drop("_id")
-    return joined
+        totals = _category_units(products, sales)
+        known, products = (df.join(totals, F.col("category") == F.col("_cat"), "left").drop("_cat")
+                           for df in (known, products))
+    if small:
+        return sales.join(F.broadcast(stock), F.col(KEY) == F.col("_stock_id"), "left").join(
+            F.broadcast(known), F.col(KEY) == F.col("_catalog_id"), "left").drop("_stock_id", "_catalog_id")
+    return sales.join(products.hint("merge"), F.col(KEY) == F.col("_id"), "left").drop("_id")
 
 
-def _add_category_units(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add the units of each product's category; a sale counts once per stock row."""
+def _category_units(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """The units sold in each category (``_cat``); a sale counts once per stock row."""
     sold = sales.groupBy(F.col(KEY).alias("_sold_id")).agg(F.sum("quantity").alias("_units"))
-    totals = (
+    return (
         products.where(F.col("price").isNotNull() & F.col("category").isNotNull())
         .join(sold, F.col("_id") == F.col("_sold_id"))
         .groupBy(F.col("category").alias("_cat")).agg(F.sum("_units").alias(CATEGORY_UNITS))
     )
-    return products.join(totals, F.col("category") == F.col("_cat"), "left").drop("_cat")
+
+
+def sold_products(conformed: Conformed) -> DataFrame:
+    """The enriched sales summed per product and stock row; ``n_rows`` sales each.
+
+    Has the columns that hold for a whole product, and the sums of ``quantity``,
+    ``total_sale_value`` and ``rentabilidad`` under their own names, so whatever only adds up
+    enriched rows gives the same result from these.  Sales are summed before the join, which
+    makes a product with very many sales one row.
+    """
+    quantity, cost = F.col("quantity"), F.col("cost")
+    sums = conformed.sales.where(quantity.isNotNull()).groupBy(KEY).agg(
+        F.count("*").alias("n_rows"), F.sum(quantity).alias("quantity"),
+        F.sum(F.when(cost.isNotNull(), quantity)).alias("_costed"), F.sum(cost * quantity).alias("_spent"))
+    products = conformed.catalog.where("price IS NOT NULL").join(
+        conformed.inventory.select(KEY, "current_stock", "min_stock"), KEY, "left")
+    value = F.col("quantity") * F.col("price")
+    return products.join(sums, KEY).select(
+        KEY, "title", "category", "price", "current_stock", "min_stock", "n_rows", "quantity",
+        value.alias("total_sale_value"), (F.col("_costed") * F.col("price") - F.col("_spent")).alias("rentabilidad"))
 
 
 def is_valid_sale() -> Column:
@@ -131,6 +155,11 @@ class SalesModel:
     joined: DataFrame           # before invalid rows are dropped
     rows: DataFrame             # kept rows, without the category total
 
+    @property
+    def by_product(self) -> DataFrame:
+        """The enriched rows summed per product and stock row."""
+        return sold_products(self.conformed)
+
     @property
     def enriched(self) -> DataFrame:
         """The enriched sales table, with the category total on every row."""

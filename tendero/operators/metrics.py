@@ -39,9 +39,11 @@ def as_product_sales(rows: DataFrame) -> DataFrame:
 
     A single result then aggregates the rows once, straight to its own keys,
     instead of first per product and then again; partial aggregation on each
-    task still absorbs a product with very many rows.
+    task still absorbs a product with very many rows.  Rows that already are sums
+    say in ``n_rows`` how many they stand for.
     """
-    return rows.select(*PRODUCT_KEYS, F.lit(1).cast("long").alias("n_rows"),
+    n_rows = F.col("n_rows") if "n_rows" in rows.columns else F.lit(1).cast("long").alias("n_rows")
+    return rows.select(*PRODUCT_KEYS, n_rows,
                        F.col("quantity").alias("units"),
                        F.col("total_sale_value").alias("revenue"),
                        F.col("rentabilidad").alias("profit"))

@@ -22,8 +22,8 @@ def model(spark: SparkSession, base_dir: str) -> SalesModel:
 
 
 def _per_product(spark, base_dir):
-    """Enriched rows shaped as per-product totals, so a single result aggregates once."""
-    return metrics.as_product_sales(model(spark, base_dir).rows)
+    """Per-product totals of the enriched rows."""
+    return metrics.as_product_sales(model(spark, base_dir).by_product)
 
 
 # --- current records ---------------------------------------------------------
@@ -96,12 +96,12 @@ def dropped_sale_rows(spark, base_dir):
 
 def critical_stock(spark, base_dir):
     """Sold products below their minimum stock, once per product, with the deficit."""
-    return stock.critical_stock(model(spark, base_dir).rows)
+    return stock.critical_stock(model(spark, base_dir).by_product)
 
 
 def critical_stock_threshold(spark, base_dir):
     """Critical stock with the threshold factor 1.2 applied to each minimum."""
-    return stock.critical_stock(model(spark, base_dir).rows, factor="1.2")
+    return stock.critical_stock(model(spark, base_dir).by_product, factor="1.2")
 
 
 def stock_cover_days(spark, base_dir):
@@ -122,7 +122,7 @@ def catalog_critical_stock(spark, base_dir):
     m = model(spark, base_dir)
     landed = read_landed(spark, base_dir)
     return stock.catalog_critical_stock(landed.stock_levels, landed.product_feed,
-                                        stock.critical_stock(m.rows))
+                                        stock.critical_stock(m.by_product))
 
 
 def product_ranking(spark, base_dir):
@@ -167,7 +167,7 @@ def top_profitable_titles(spark, base_dir):
 
 def report_kpis(spark, base_dir):
     """Headline totals: rows, products, categories, units, revenue, profit, margin."""
-    return metrics.report_kpis(metrics.product_sales(model(spark, base_dir).rows))
+    return metrics.report_kpis(_per_product(spark, base_dir))
 
 
 def daily_category_sales(spark, base_dir):
@@ -189,7 +189,7 @@ def returns_by_product(spark, base_dir):
 
 def product_scorecard(spark, base_dir):
     """Per sold product: units, revenue, profit, margin and low-stock flag."""
-    return metrics.product_scorecard(model(spark, base_dir).rows)
+    return metrics.product_scorecard(model(spark, base_dir).by_product)
 
 
 def approx_distinct_counts(spark, base_dir):
@@ -206,12 +206,12 @@ def approx_top_products(spark, base_dir):
 
 def quality_checks(spark, base_dir):
     """The three checks of the daily run and the overall verdict."""
-    return quality.quality_checks(model(spark, base_dir).rows)
+    return quality.quality_checks(model(spark, base_dir).by_product)
 
 
 def check_category_present(spark, base_dir):
     """Rows whose category is null or empty."""
-    return quality.check_category_present(model(spark, base_dir).rows)
+    return quality.check_category_present(model(spark, base_dir).by_product)
 
 
 def check_dates(spark, base_dir):
@@ -231,7 +231,7 @@ def violation_counts(spark, base_dir):
 
 def configured_checks(spark, base_dir):
     """Required columns, minimum price and minimum stock checks with defaults."""
-    return quality.configured_checks(model(spark, base_dir).rows)
+    return quality.configured_checks(model(spark, base_dir).by_product)
 
 
 # --- report lines ------------------------------------------------------------
@@ -299,7 +299,7 @@ def orphan_sales(spark, base_dir):
 def unsold_products(spark, base_dir):
     """Current catalogue products with no valid sale."""
     m = model(spark, base_dir)
-    return audits.unsold_products(m.catalog, m.rows)
+    return audits.unsold_products(m.catalog, m.by_product)
 
 
 def products_sharing_title(spark, base_dir):

@@ -37,3 +37,10 @@ def read_landed(spark: SparkSession, base_dir: str, payloads: bool = False) -> L
         stock_levels=read_table(spark, base_dir, "stock_levels"),
         catalog_payloads=read_table(spark, base_dir, "catalog_payloads") if payloads else None,
     )
+
+
+def below_broadcast_threshold(*frames: DataFrame) -> bool:
+    """Whether Spark estimates all frames together below ``spark.sql.autoBroadcastJoinThreshold``."""
+    context = frames[0].sparkSession._jsparkSession.sessionState().conf()
+    sizes = [int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in frames]
+    return sum(sizes) <= context.autoBroadcastJoinThreshold()

@@ -80,3 +80,35 @@ def test_building_the_enriched_table_starts_no_job(spark):
     started = spark.sparkContext.statusTracker().getJobIdsForGroup("enriched table")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(started) == 0
+
+
+def broadcast_tables(plan: str) -> list[str]:
+    """The scans below each broadcast of a plan, by the depth of its lines."""
+    found, depth = [], None
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-*()0123456789")
+        level = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and level <= depth:
+            depth = None
+        if depth is None and node.startswith("BroadcastExchange"):
+            depth = level
+        if depth is not None and "FileScan" in node:
+            found.append(node)
+    return found
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "200KB", "-1"])
+@pytest.mark.parametrize("name", ["enrich_sales", "violation_counts"])
+def test_sales_are_never_broadcast(spark, name, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        result = getattr(jobs, name)(spark, data_dir("sf0.1" if threshold == "200KB" else "sf0.01"))
+        result.write.format("noop").mode("overwrite").save()
+        scans = broadcast_tables(plan_text(result))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The enriched table's category totals come from sales, but only summed, without their stores.
+    assert not [s for s in scans if "sales_feed" in s and (name != "enrich_sales" or "store_code" in s)]
+    if threshold == "-1":
+        assert not scans
