@@ -1,7 +1,8 @@
 """Landing volume per UTC day, emitted once a day is complete.
 
 Files land in ``loaded_at`` order, so a day is complete as soon as a later
-day has been seen, and at the end of the input.  Each micro-batch writes its
+day has been seen.  A stopped stream leaves its newest day open, since more of
+it may land; ``finish`` closes it when no more input will come.  Each micro-batch writes its
 per-record partial counts under its own batch number (replaying a batch
 rewrites the same partition); closed days are then summarised once from the
 partials and appended to the output, partitioned by day.
@@ -59,14 +60,23 @@ class LandingVolumeJob:
          .partitionBy("landing_day").parquet(self.path("volume")))
 
     def run_to_end(self, stream: DataFrame) -> None:
+        """Process everything that has landed, then stop (restartable)."""
         q = (stream.writeStream.foreachBatch(self.process)
              .option("checkpointLocation", self.path("checkpoint"))
              .trigger(availableNow=True).start())
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-        self.close_days(stream.sparkSession, final=True)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Close the newest day too: the input has ended for good."""
+        self.close_days(spark, final=True)
 
     def volume(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("volume")).select(
-            F.col("landing_day").cast("date").alias("landing_day"), "rows", "records", "units")
+        """The complete days so far."""
+        schema = "rows bigint, records bigint, units bigint, landing_day date"
+        try:
+            days = spark.read.schema(schema).parquet(self.path("volume"))
+        except AnalysisException:
+            days = spark.createDataFrame([], schema)
+        return days.select("landing_day", "rows", "records", "units")

@@ -1,12 +1,16 @@
 """Streams fed file by file, stopped and resumed, end where one batch run over everything ends."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tendero.operators import current, metrics, quality
 from tendero.operators.enrich import sales_model
-from tendero.schemas import SALES_FEED
+from tendero.schemas import PRODUCT_FEED, SALES_FEED, STOCK_LEVELS
+from tendero.sources.bucketed import overwrite_buckets
 from tendero.sources.tables import read_landed
+from tendero.streaming import sales as stream_sales
 from tendero.streaming.landing import LandingVolumeJob
 from tendero.streaming.sales import SalesStreamJob
 from tests.compare import diff, rows_of_spark
@@ -109,6 +113,7 @@ def test_landing_volume_closes_every_day_once(spark, odd, tmp_path_factory):
     job = LandingVolumeJob(str(tmp_path_factory.mktemp("volume_state")))
     job.run_to_end(spark.readStream.schema(SALES_FEED).option("maxFilesPerTrigger", 1)
                    .option("recursiveFileLookup", True).parquet(landing))
+    job.finish(spark)
     from tendero.functions.values import utc_day
     records = odd.sales_feed.groupBy(utc_day("loaded_at").alias("landing_day"), "sale_id",
                                      "loaded_at").agg(F.count(F.lit(1)).alias("c"),
@@ -117,3 +122,67 @@ def test_landing_volume_closes_every_day_once(spark, odd, tmp_path_factory):
         F.sum("c").cast("long").alias("rows"), F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("units"))
     assert diff(rows_of_spark(job.volume(spark)), rows_of_spark(want)) is None
+
+
+def sale(sale_id, quantity, time, day="2025-01-01", product=1):
+    return (sale_id, product, quantity, day, 1.0, None, None, "f", time)
+
+
+def land(spark, folder, name, *rows):
+    spark.createDataFrame(rows, SALES_FEED).coalesce(1).write.parquet(f"{folder}/{name}")
+    return (spark.readStream.schema(SALES_FEED).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", True).parquet(str(folder)))
+
+
+def small_job(spark, root, outputs):
+    feed = spark.createDataFrame([(1, "t", 2.0, None, "c", "i", None, T0)], PRODUCT_FEED)
+    counted = spark.createDataFrame([(1, 1, 5, "c", "w", T0)], STOCK_LEVELS)
+    return SalesStreamJob.from_landed(spark, str(root), feed, counted, buckets=2, outputs=outputs)
+
+
+T0 = dt.datetime(2025, 1, 1, 9)
+LATER = [T0 + dt.timedelta(hours=h) for h in range(1, 60)]
+
+
+def test_a_day_split_by_a_stop_is_closed_once_whole(spark, tmp_path):
+    job = LandingVolumeJob(str(tmp_path / "state"))
+    job.run_to_end(land(spark, tmp_path / "in", "a", sale(1, 5, LATER[0])))
+    assert job.volume(spark).count() == 0
+    job = LandingVolumeJob(str(tmp_path / "state"))
+    job.run_to_end(land(spark, tmp_path / "in", "b", sale(2, 7, LATER[1]), sale(3, 3, LATER[2]), sale(4, 1, LATER[30])))
+    assert [tuple(r)[1:] for r in job.volume(spark).collect()] == [(3, 3, 15)]
+    job.finish(spark)
+    assert sorted(tuple(r)[1:] for r in job.volume(spark).collect()) == [(1, 1, 1), (3, 3, 15)]
+
+
+@pytest.mark.parametrize("cuts", [1, 3])
+def test_an_alert_keeps_the_time_of_the_first_valid_version(spark, tmp_path, cuts):
+    versions = [sale(1, None, LATER[0]), sale(1, 2, LATER[1]), sale(1, 3, LATER[2])]
+    job = small_job(spark, tmp_path / "state", ("alerts",))
+    for i in range(cuts):
+        job.run_to_end(land(spark, tmp_path / "in", str(i), *versions[i * 3 // cuts:(i + 1) * 3 // cuts]))
+    assert [(r.product_id, r.deficit, r.first_loaded_at) for r in job.alerts(spark).collect()] == [(1, 4, LATER[1])]
+    job.run_to_end(land(spark, tmp_path / "in", "corrected", sale(1, None, LATER[3])))
+    assert job.alerts(spark).count() == 0 and job.alert_log(spark).count() == 1
+
+
+def test_a_stop_between_the_daily_writes_leaves_no_old_day(spark, tmp_path, monkeypatch):
+    job = small_job(spark, tmp_path / "state", ("daily",))
+    first = [sale(i, 1, LATER[0], f"2025-01-0{i}") for i in range(1, 6)]
+    job.process(spark.createDataFrame(first, SALES_FEED), 0)
+    moved = spark.createDataFrame([sale(1, 4, LATER[1], "2025-01-09")], SALES_FEED)
+
+    def stop(*args):
+        overwrite_buckets(*args)
+        if "daily_partials" in args[1]:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(stream_sales, "overwrite_buckets", stop)
+    with pytest.raises(KeyboardInterrupt):
+        job.process(moved, 1)
+    monkeypatch.setattr(stream_sales, "overwrite_buckets", overwrite_buckets)
+    job.process(moved, 1)
+    days = {str(r.sale_day): r.units for r in job.daily_totals(spark).collect()}
+    assert days == {"2025-01-02": 1, "2025-01-03": 1, "2025-01-04": 1, "2025-01-05": 1, "2025-01-09": 4}
+    written = spark.read.parquet(job.path("daily_totals/batch_id=1")).collect()
+    assert sorted(str(r.sale_day) for r in written) == ["2025-01-01", "2025-01-09"]
