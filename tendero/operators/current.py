@@ -191,30 +191,38 @@ UPSERT_COLUMNS = ["id", "title", "price", "description", "category", "image", "r
                   "rating_count", "updated_at", "source"]
 
 
-def catalog_upsert(product_feed: DataFrame, payload_products: DataFrame) -> DataFrame:
-    """Current catalogue from feed rows and API payload objects; the newest version wins.
+def catalog_candidates(product_feed: DataFrame, payload_products: DataFrame) -> DataFrame:
+    """Every version of every product, from catalogue fetches and from API payload objects.
 
-    ``payload_products`` is the output of ``parse_catalog_payloads``.  At equal
-    times a payload beats a feed row, then the higher payload id, then the
-    higher array position.  The winner gives every field, nulls included.
+    ``payload_products`` is the output of ``parse_catalog_payloads``; only its rows have a
+    ``payload_id`` and a ``position``.
     """
     feed = product_feed.select(
         "id", "title", "price", "description", "category", "image",
         F.col("rating.rate").alias("rating_rate"), F.col("rating.count").alias("rating_count"),
         F.col("fetched_at").alias("updated_at"), F.lit("feed").alias("source"),
-        F.lit(0).alias("_is_payload"), F.lit(None).cast("long").alias("_payload_id"),
-        F.lit(None).cast("int").alias("_position"))
+        F.lit(None).cast("long").alias("payload_id"), F.lit(None).cast("int").alias("position"))
     api = payload_products.where(F.col("id").isNotNull()).select(
         "id", "title", "price", "description", "category", "image", "rating_rate",
         "rating_count", F.col("received_at").alias("updated_at"), F.lit("payload").alias("source"),
-        F.lit(1).alias("_is_payload"), F.col("payload_id").alias("_payload_id"),
-        F.col("position").alias("_position"))
+        "payload_id", "position")
+    return feed.unionByName(api)
+
+
+def newest_candidates(candidates: DataFrame) -> DataFrame:
+    """The newest version of each product.
+
+    At equal times a payload beats a feed row, then the higher payload id, then the
+    higher array position.
+    """
     w = Window.partitionBy("id").orderBy(
-        F.col("updated_at").desc(), F.col("_is_payload").desc(),
-        F.col("_payload_id").desc_nulls_last(), F.col("_position").desc_nulls_last())
-    return (
-        feed.unionByName(api)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(*UPSERT_COLUMNS)
-    )
+        F.col("updated_at").desc(), F.col("payload_id").desc_nulls_last(), F.col("position").desc_nulls_last())
+    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def catalog_upsert(product_feed: DataFrame, payload_products: DataFrame) -> DataFrame:
+    """Current catalogue from feed rows and API payload objects; the newest version wins.
+
+    The winner gives every field, nulls included.
+    """
+    return newest_candidates(catalog_candidates(product_feed, payload_products)).select(*UPSERT_COLUMNS)
