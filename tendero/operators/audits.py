@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.dates import sale_date_parts
-from tendero.functions.values import day_end_micros, normal_form, utc_day, zero_if_null
+from tendero.functions.values import day_end_micros, nan_to_null, normal_form, utc_day, zero_if_null
 from tendero.operators.current import catalog_versions
 
 RECORD_KEY = ["sale_id", "loaded_at"]
@@ -248,3 +248,31 @@ def stage_row_counts(inputs: dict[str, DataFrame], joined: DataFrame) -> DataFra
     for p in parts[1:] + [later]:
         out = out.unionByName(p)
     return out
+
+
+def file_withdrawal_effect(sales_feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What withdrawing each landed file, alone, would change in the current sales.
+
+    Only a sale whose current record lies in the file changes: it goes, or the latest record from
+    another file becomes current again.  So each sale counts for one file only, the one that holds
+    its current record.
+    """
+    prices = catalog.select(F.col("id").alias("_id"), nan_to_null("price").alias("_price"))
+    records = sales_feed.select("sale_id", "loaded_at", "source_file", "product_id", "quantity").dropDuplicates(
+        ["sale_id", "loaded_at"]).join(prices, F.col("product_id") == F.col("_id"), "left")
+    units = F.when(F.col("_price").isNotNull(), F.col("quantity"))
+    latest = Window.partitionBy("sale_id").orderBy(F.col("loaded_at").desc())
+    valued = records.select("sale_id", "loaded_at", "source_file", zero_if_null(units).alias("units"),
+                            zero_if_null(units * F.col("_price")).alias("value"))
+    current = valued.withColumn("_file", F.first("source_file").over(latest))
+    own = F.col("source_file") == F.col("_file")
+    best = lambda cond: F.max(F.when(cond, F.struct("loaded_at", "units", "value")))
+    per_sale = current.groupBy("sale_id", F.col("_file").alias("source_file")).agg(
+        best(own).alias("now"), best(~own).alias("then"))
+    effects = per_sale.groupBy("source_file").agg(
+        F.count_if(F.col("then").isNull()).alias("removed_sales"), F.count_if(F.col("then").isNotNull()).alias("restored_sales"),
+        *[F.sum(zero_if_null(F.col(f"then.{c}")) - F.col(f"now.{c}")).alias(c) for c in ("units", "value")])
+    return sales_feed.select("source_file").distinct().join(effects, "source_file", "left").select(
+        "source_file", *[zero_if_null(F.col(c)).alias(c) for c in ("removed_sales", "restored_sales")],
+        zero_if_null(F.col("units")).alias("units_change"),
+        F.round(zero_if_null(F.col("value")).cast("double"), 2).alias("revenue_change"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CRITICAL_COLUMNS = ["product_id", "title", "category", "current_stock", "min_stock", "deficit"]
@@ -116,3 +116,33 @@ def stock_cover_days(sales: DataFrame, catalog: DataFrame, stock_levels: DataFra
         F.coalesce(F.col("units_window"), F.lit(0)).cast("long").alias("units_window"),
         rate.alias("avg_daily_units"),
         F.when(rate > 0, F.col("stock") / rate).alias("cover_days"))
+
+
+def replenishment_plan(stock_levels: DataFrame) -> DataFrame:
+    """Which units to move between warehouses and which to order, so that every minimum is met.
+
+    A product's needed units and its spare units are lined up by warehouse; the n-th spare unit goes
+    to the n-th needed one, and what is still needed is ordered (``from_warehouse`` is null).  Both
+    lines are running totals, so units are never listed one by one.
+    """
+    gap = F.col("min_stock") - F.col("current_stock")
+    lines = stock_levels.where("current_stock IS NOT NULL AND min_stock IS NOT NULL").dropDuplicates(
+        ["product_id", "warehouse"]).select("product_id", "warehouse", F.abs(gap).alias("units"), (gap > 0).alias("needs"))
+    in_line = Window.partitionBy("product_id", "needs").orderBy("warehouse")
+    placed = lines.where("units > 0").withColumn("end", F.sum("units").over(in_line)).withColumn(
+        "start", F.col("end") - F.col("units"))
+
+    def side(needs: bool, prefix: str) -> DataFrame:
+        return placed.where(F.col("needs") == needs).select(
+            F.col("product_id"), *[F.col(c).alias(prefix + c) for c in ("warehouse", "start", "end")])
+
+    spare = side(False, "from_")
+    total = spare.groupBy("product_id").agg(F.max("from_end").alias("spare"))
+    shared = F.least("to_end", "from_end") - F.greatest("to_start", "from_start")
+    # A product has few warehouses, so its needs meet its spare lines within the product.
+    moved = side(True, "to_").join(spare, "product_id").select(
+        "product_id", "to_warehouse", "from_warehouse", shared.alias("units"))
+    ordered = side(True, "to_").join(total, "product_id", "left").select(
+        "product_id", "to_warehouse", F.lit(None).cast("string").alias("from_warehouse"),
+        (F.col("to_end") - F.greatest("to_start", F.coalesce("spare", F.lit(0)))).alias("units"))
+    return moved.unionByName(ordered).where("units > 0")

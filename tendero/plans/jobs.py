@@ -391,6 +391,16 @@ def stock_movement(spark, base_dir):
     return history.stock_movement(read_table(spark, base_dir, "stock_counts"))
 
 
+def replenishment_plan(spark, base_dir):
+    """Which units to move between warehouses, and which to order."""
+    return stock.replenishment_plan(read_table(spark, base_dir, "stock_levels"))
+
+
+def file_withdrawal_effect(spark, base_dir):
+    """What withdrawing each landed sales file would change."""
+    return audits.file_withdrawal_effect(read_table(spark, base_dir, "sales_feed"), catalog_current(spark, base_dir))
+
+
 def stock_out_periods(spark, base_dir):
     """Every period in which a product was out of stock in a warehouse."""
     return history.stock_out_periods(read_table(spark, base_dir, "stock_counts"))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendero.operators import insights
+from tendero.operators.stock import replenishment_plan
 from tendero.plans import jobs
+from tendero.schemas import STOCK_LEVELS
 from tests.conftest import data_dir
 from tests.test_history import at, catalog, sales
 
@@ -68,3 +70,11 @@ def test_the_forecast_beats_repeating_the_last_days(spark, folder):
     error = {c: sum(abs(r[c] - r.actual_units) for r in rows) for c in ("backtest_units", "baseline_units")}
     assert error["backtest_units"] < 0.9 * error["baseline_units"]
     assert all(r.forecast_units >= 0 and r.backtest_units >= 0 for r in rows)
+
+
+def test_needs_are_met_from_spare_units_first(spark):
+    rows = [(1, 2, 10, None, "a", None), (1, 9, 4, None, "b", None), (1, 0, 3, None, "c", None), (1, 5, 4, None, "d", None),
+            (1, 5, 4, None, "d", None), (2, 1, 3, None, "a", None), (3, 9, 1, None, "a", None), (4, None, 1, None, "a", None)]
+    plan = replenishment_plan(spark.createDataFrame(rows, STOCK_LEVELS)).collect()
+    assert {tuple(r) for r in plan} == {(1, "a", "b", 5), (1, "a", "d", 1), (1, "a", None, 2), (1, "c", None, 3), (2, "a", None, 2)}
+    assert len(plan) == 5

@@ -19,7 +19,9 @@ BATCH_JOBS = [
     "check_lines", "normalize_sale_dates", "sales_quarantine", "file_landing_audit",
     "duplicate_key_audit", "orphan_sales", "unsold_products", "products_sharing_title",
     "category_name_variants", "stock_category_mismatch", "sales_at_fetch_price", "stock_cover_days", "returns_by_product",
-    "stage_row_counts",
+    "stage_row_counts", "dashboard_cube", "quantity_outliers", "price_change_effect", "demand_forecast",
+    "run_history_backfill", "month_restatements", "stock_movement", "stock_out_periods", "replenishment_plan",
+    "file_withdrawal_effect",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
