@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tendero.operators import approx, audits, current, history, insights, metrics, quality, stock
+from tendero.operators import approx, audits, current, history, insights, metrics, profile, quality, stock
 from tendero.operators.conform import conform_inputs
 from tendero.operators.enrich import SalesModel, dropped_rows, sales_model
 from tendero.plans import report
@@ -396,6 +396,11 @@ def replenishment_plan(spark, base_dir):
     return stock.replenishment_plan(read_table(spark, base_dir, "stock_levels"))
 
 
+def profile_inputs(spark, base_dir):
+    """Missing, blank, distinct and dominant values of every column of the raw inputs."""
+    return profile.profile_tables({t: read_table(spark, base_dir, t) for t in ("product_feed", "sales_feed", "stock_levels")})
+
+
 def file_withdrawal_effect(spark, base_dir):
     """What withdrawing each landed sales file would change."""
     return audits.file_withdrawal_effect(read_table(spark, base_dir, "sales_feed"), catalog_current(spark, base_dir))
