@@ -165,3 +165,33 @@ def demand_forecast(sales: DataFrame, days: int = 28) -> DataFrame:
               for newest, side in ((1, "then"), (0, "now"))]
     return units.select("product_id", F.col("_u1").alias("baseline_units"), F.col("_u0").alias("actual_units"),
                         chosen[0].alias("backtest_units"), chosen[1].alias("forecast_units"))
+
+
+def revenue_bridge(valued_at_sale: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each month's change in revenue per category, by volume, by price and by assortment.
+
+    ``valued_at_sale`` are sales with their value at the price of their day.  A product sold in both
+    months changes revenue by its units at the old average price (volume) and by the rest (price);
+    one that started or stopped selling changes the assortment.
+    """
+    monthly = valued_at_sale.where("value_at_sale IS NOT NULL").groupBy(
+        "product_id", F.trunc("sale_day", "month").alias("_in")).agg(
+        F.sum("quantity").alias("_units"), F.sum("value_at_sale").alias("_value"))
+    last = monthly.select(F.max("_in")).scalar()
+    # A month's sums stand on one side of its own change and on the other side of the next month's.
+    sides = monthly.select("product_id", "_units", "_value", F.posexplode(
+        F.array("_in", F.add_months("_in", 1))).alias("_ago", "month")).where(F.col("month") <= last)
+
+    def side(ago: int, value: str) -> Column:
+        return zero_if_null(F.sum(F.when(F.col("_ago") == ago, F.col(value))))
+
+    changes = sides.groupBy("product_id", "month").agg(
+        side(0, "_units").alias("u1"), side(0, "_value").alias("r1"), side(1, "_units").alias("u0"), side(1, "_value").alias("r0"))
+    stayed, change = (F.col("u0") > 0) & (F.col("u1") > 0), F.col("r1") - F.col("r0")
+    volume = F.when(stayed, (F.col("u1") - F.col("u0")) * F.col("r0") / F.col("u0")).otherwise(0.0)
+    effects = {"revenue_before": F.col("r0"), "revenue": F.col("r1"), "volume_effect": volume,
+               "price_effect": F.when(stayed, change - volume).otherwise(0.0),
+               "assortment_effect": F.when(stayed, 0.0).otherwise(change)}
+    # Rounded twice, so that the last bits of a binary sum do not decide a cent.
+    return changes.join(catalog.select(F.col("id").alias("product_id"), "category"), "product_id").groupBy(
+        "month", "category").agg(*[F.round(F.round(F.sum(v), 6), 2).alias(n) for n, v in effects.items()])

@@ -367,6 +367,11 @@ def price_change_effect(spark, base_dir):
     return insights.price_change_effect(dedup_sales(spark, base_dir), read_table(spark, base_dir, "product_feed"))
 
 
+def revenue_bridge(spark, base_dir):
+    """Each month's change in revenue per category, by volume, price and assortment."""
+    return insights.revenue_bridge(sales_at_fetch_price(spark, base_dir), catalog_current(spark, base_dir))
+
+
 def demand_forecast(spark, base_dir):
     """Each product's forecast for the next 28 days, with a backtest on the last ones."""
     return insights.demand_forecast(dedup_sales(spark, base_dir))

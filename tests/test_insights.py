@@ -78,3 +78,14 @@ def test_needs_are_met_from_spare_units_first(spark):
     plan = replenishment_plan(spark.createDataFrame(rows, STOCK_LEVELS)).collect()
     assert {tuple(r) for r in plan} == {(1, "a", "b", 5), (1, "a", "d", 1), (1, "a", None, 2), (1, "c", None, 3), (2, "a", None, 2)}
     assert len(plan) == 5
+
+
+def test_bridge_splits_volume_price_and_assortment(spark):
+    rows = [(1, "2025-01-05", 10, 20.0), (1, "2025-02-05", 15, 45.0), (2, "2025-02-07", 1, 7.0), (3, "2025-01-01", 2, 4.0),
+            (3, "2025-02-01", 1, None)]
+    sold = spark.createDataFrame(rows, "product_id long, sale_day string, quantity long, value_at_sale double").withColumn(
+        "sale_day", F.to_date("sale_day"))
+    products = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id long, category string")
+    found = {(str(r.month)[:7], r.category): tuple(r)[2:] for r in insights.revenue_bridge(sold, products).collect()}
+    assert found == {("2025-01", "a"): (0.0, 20.0, 0.0, 0.0, 20.0), ("2025-01", None): (0.0, 4.0, 0.0, 0.0, 4.0),
+                     ("2025-02", "a"): (20.0, 52.0, 10.0, 15.0, 7.0), ("2025-02", None): (4.0, 0.0, 0.0, 0.0, -4.0)}
