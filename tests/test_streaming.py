@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tendero.operators import current, metrics, quality
 from tendero.operators.enrich import sales_model
 from tendero.schemas import PRODUCT_FEED, SALES_FEED, STOCK_LEVELS
-from tendero.sources.bucketed import overwrite_buckets
 from tendero.sources.tables import read_landed
-from tendero.streaming import sales as stream_sales
 from tendero.streaming.landing import LandingVolumeJob
 from tendero.streaming.sales import SalesStreamJob
 from tests.compare import diff, rows_of_spark
@@ -46,7 +44,7 @@ def streamed(spark, odd, tmp_path_factory):
     """Run the stream over the first half of the files, stop, land the rest, resume."""
     landing = str(tmp_path_factory.mktemp("landing"))
     root = str(tmp_path_factory.mktemp("state"))
-    job = SalesStreamJob.from_landed(spark, root, odd.product_feed, odd.stock_levels, buckets=8)
+    job = SalesStreamJob.from_landed(spark, root, odd.product_feed, odd.stock_levels)
     land_in_pieces(spark, odd.sales_feed, landing, PIECES // 2)
 
     def stream():
@@ -55,14 +53,14 @@ def streamed(spark, odd, tmp_path_factory):
 
     job.run_to_end(stream())
     land_in_pieces(spark, odd.sales_feed, landing, PIECES)
-    resumed = SalesStreamJob.from_landed(spark, root, odd.product_feed, odd.stock_levels, buckets=8)
+    resumed = SalesStreamJob.from_landed(spark, root, odd.product_feed, odd.stock_levels)
     resumed.run_to_end(stream())
     return resumed
 
 
 def test_current_sales_equal_batch_dedup(spark, odd, streamed):
     want = current.dedup_sales(odd.sales_feed)
-    got = streamed.current_sales(spark).drop("_bucket")
+    got = streamed.current_sales(spark)
     assert diff(rows_of_spark(got), rows_of_spark(want)) is None
 
 
@@ -137,7 +135,7 @@ def land(spark, folder, name, *rows):
 def small_job(spark, root, outputs):
     feed = spark.createDataFrame([(1, "t", 2.0, None, "c", "i", None, T0)], PRODUCT_FEED)
     counted = spark.createDataFrame([(1, 1, 5, "c", "w", T0)], STOCK_LEVELS)
-    return SalesStreamJob.from_landed(spark, str(root), feed, counted, buckets=2, outputs=outputs)
+    return SalesStreamJob.from_landed(spark, str(root), feed, counted, outputs=outputs)
 
 
 T0 = dt.datetime(2025, 1, 1, 9)
@@ -166,23 +164,38 @@ def test_an_alert_keeps_the_time_of_the_first_valid_version(spark, tmp_path, cut
     assert job.alerts(spark).count() == 0 and job.alert_log(spark).count() == 1
 
 
-def test_a_stop_between_the_daily_writes_leaves_no_old_day(spark, tmp_path, monkeypatch):
-    job = small_job(spark, tmp_path / "state", ("daily",))
+def test_a_stop_within_a_batch_leaves_no_old_day(spark, tmp_path, monkeypatch):
+    job = small_job(spark, tmp_path / "state", ("daily", "alerts"))
     first = [sale(i, 1, LATER[0], f"2025-01-0{i}") for i in range(1, 6)]
     job.process(spark.createDataFrame(first, SALES_FEED), 0)
     moved = spark.createDataFrame([sale(1, 4, LATER[1], "2025-01-09")], SALES_FEED)
 
     def stop(*args):
-        overwrite_buckets(*args)
-        if "daily_partials" in args[1]:
-            raise KeyboardInterrupt
-
-    monkeypatch.setattr(stream_sales, "overwrite_buckets", stop)
-    with pytest.raises(KeyboardInterrupt):
-        job.process(moved, 1)
-    monkeypatch.setattr(stream_sales, "overwrite_buckets", overwrite_buckets)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(job, "_raise_alerts", stop)
+        with pytest.raises(KeyboardInterrupt):
+            job.process(moved, 1)
     job.process(moved, 1)
     days = {str(r.sale_day): r.units for r in job.daily_totals(spark).collect()}
     assert days == {"2025-01-02": 1, "2025-01-03": 1, "2025-01-04": 1, "2025-01-05": 1, "2025-01-09": 4}
-    written = spark.read.parquet(job.path("daily_totals/batch_id=1")).collect()
+    written = spark.read.parquet(job.path("sale_day_totals/batch_id=1")).collect()
     assert sorted(str(r.sale_day) for r in written) == ["2025-01-01", "2025-01-09"]
+
+
+def test_a_small_batch_rewrites_no_stored_file(spark, tmp_path):
+    job = small_job(spark, tmp_path / "state", ("enriched", "category", "quality", "daily"))
+    job.process(spark.createDataFrame([sale(i, 1, LATER[0]) for i in range(200)], SALES_FEED), 0)
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("*.parquet") if f.is_file()}
+
+    before = files()
+    delivered = [sale(7, 3, LATER[1]), sale(7, 3, LATER[1]), sale(8, 1, LATER[0]), sale(900, 2, LATER[1])]
+    job.process(spark.createDataFrame(delivered, SALES_FEED), 1)
+    assert before.items() <= files().items()
+    written = spark.read.parquet(job.path("sales/batch_id=1")).select("sale_id", "versions", "_sign").collect()
+    assert sorted(map(tuple, written)) == [(7, 1, -1), (7, 2, 1), (900, 1, 1)]
+    assert job.current_sales(spark).count() == job.enriched(spark).count() == 201
+    assert [r.unidades_vendidas for r in job.category_totals(spark).collect()] == [204]
