@@ -6,6 +6,7 @@ window around the seam and lets it grow until both of its outer borders hold.  A
 two tokens holds if encoding the bytes of just these two gives the same two tokens.  A sequence
 in which every border holds is the encoding of its bytes, so tokens outside the window can no
 longer change.  A long run without spaces thus costs about as much per byte as a short word.
+Decoding concatenates neighbours up a tree in the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHORT = 32
+LEAF, SHORT = 4, 32
 REMEMBERED = 300_000
 _PART = 1 << 20
 
@@ -58,6 +59,13 @@ def split_pattern(pattern: str) -> re.Pattern:
     return re.compile("".join(parts))
 
 
+def _concatenate(parts: list[bytes]) -> bytes:
+    """Join neighbours, then the joined neighbours, up to the whole."""
+    while len(parts) > 1:
+        parts = [a + b for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) & ~1:]
+    return parts[0] if parts else b""
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary, which must hold every single byte."""
 
@@ -87,7 +95,7 @@ class BytePairs:
             a, b = (a if before else a - 1), (b if after else b + 1)
 
     def _tree(self, data: bytes) -> list[int]:
-        if len(data) <= SHORT:
+        if len(data) <= LEAF:
             return self._merge(data)
         half = len(data) // 2
         return self._join(self._tree(data[:half]), self._tree(data[half:]))
@@ -109,11 +117,11 @@ class BytePairs:
         return b"".join([known(piece) or new(piece) for piece in self.split.findall(text)])
 
     def decode(self, ids: bytes) -> bytes:
-        """The bytes whose ids these are, put together from the tokens in parts."""
+        """The bytes whose ids these are."""
         numbers = np.frombuffer(ids, "<u4")
         token = self.tokens.__getitem__
-        return b"".join([b"".join(map(token, numbers[i:i + _PART].tolist()))
-                         for i in range(0, len(numbers), _PART)])
+        return _concatenate([_concatenate([*map(token, numbers[i:i + _PART].tolist())])
+                             for i in range(0, len(numbers), _PART)])
 
 
 _LOADED: dict[str, BytePairs] = {}
