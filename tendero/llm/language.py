@@ -16,18 +16,17 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, Window, functions as F
 
-LONGEST = 8
 REMEMBERED = 300_000
 _GROUP_CELLS = 400_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def read_pieces(model_path: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's pieces of up to ``LONGEST`` characters."""
+def read_pieces(model_path: str) -> tuple[np.ndarray, int]:
+    """Sorted hashes of the vocabulary's pieces, and the length of the longest."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     known = [model.id_to_piece(i) for i in range(model.vocab_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return np.unique(np.array([_hash(p) for p in known if len(p) <= LONGEST], np.uint64))
+    return np.unique(np.array([_hash(p) for p in known], np.uint64)), max(map(len, known))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -66,11 +65,12 @@ class LanguageModel:
     languages: list[str]
     pieces: np.ndarray
     chance: np.ndarray
+    longest: int
 
     def _cuts(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length, the row of ``chance`` for the substring that starts at each place."""
         found, value = [], np.zeros(codes.shape, np.uint64)
-        for size in range(1, min(LONGEST, codes.shape[1]) + 1):
+        for size in range(1, min(self.longest, codes.shape[1]) + 1):
             width = codes.shape[1] - size + 1
             value = (value[:, :width] + codes[:, size - 1:].astype(np.uint64) + np.uint64(1)) * _BASE
             at = np.minimum(np.searchsorted(self.pieces, value.ravel()), len(self.pieces) - 1)
@@ -86,8 +86,8 @@ class LanguageModel:
             past, scale = [np.ones((len(part), len(self.languages)))], np.zeros(len(part))
             for end in range(1, codes.shape[1] + 1):
                 now = sum(past[-size] * self.chance[cuts[size - 1][:, end - size]]
-                          for size in range(1, min(end, LONGEST) + 1))
-                past = [*past[-LONGEST + 1:], now]
+                          for size in range(1, min(end, self.longest) + 1))
+                past = [*past[-self.longest:], now]
                 if end % 16 == 0:
                     top = np.maximum(now.max(1), 1e-300)
                     past, scale = [p / top[:, None] for p in past], scale + np.log(top)
@@ -107,19 +107,19 @@ class LanguageModel:
             front[0] = 1
             back[sizes, np.arange(len(part))] = 1
             for end in range(1, width + 1):
-                for size in range(1, min(end, LONGEST) + 1):
+                for size in range(1, min(end, self.longest) + 1):
                     front[end] += front[end - size] * self.chance[cuts[size - 1][:, end - size]]
             for start in range(width - 1, -1, -1):
-                for size in range(1, min(width - start, LONGEST) + 1):
+                for size in range(1, min(width - start, self.longest) + 1):
                     back[start] += back[start + size] * self.chance[cuts[size - 1][:, start]]
             share = counts[part] / np.maximum(back[0], 1e-300)
             for start in range(width):
-                for size in range(1, min(width - start, LONGEST) + 1):
+                for size in range(1, min(width - start, self.longest) + 1):
                     row = cuts[size - 1][:, start]
                     use = front[start] * self.chance[row] * back[start + size] * share
                     for k in range(len(self.languages)):
                         total[:, k] += np.bincount(row, use[:, k], minlength=len(total))
-        return LanguageModel(self.languages, self.pieces, _normalised(total))
+        return LanguageModel(self.languages, self.pieces, _normalised(total), self.longest)
 
 
 def _normalised(counts: np.ndarray) -> np.ndarray:
@@ -128,40 +128,45 @@ def _normalised(counts: np.ndarray) -> np.ndarray:
     return chance / np.maximum(chance.sum(0), 1e-300)
 
 
-def train(languages: list[str], pieces: np.ndarray, words: list[str], counts: np.ndarray,
+def train(languages: list[str], pieces: np.ndarray, longest: int, words: list[str], counts: np.ndarray,
           rounds: int = 2) -> LanguageModel:
     """Piece probabilities from how often each language has each word (at most 64 characters)."""
-    start = LanguageModel(languages, pieces, np.zeros((len(pieces) + 2, len(languages))))
+    start = LanguageModel(languages, pieces, np.zeros((len(pieces) + 2, len(languages))), longest)
     seen = np.zeros_like(start.chance)
     for part, codes, _ in _groups(words):
         for rows in start._cuts(codes):
             for k in range(len(languages)):
                 weight = np.repeat(counts[part, k], rows.shape[1])
                 seen[:, k] += np.bincount(rows.ravel(), weight, minlength=len(seen))
-    model = LanguageModel(languages, pieces, _normalised(seen))
+    model = LanguageModel(languages, pieces, _normalised(seen), longest)
     for _ in range(rounds):
         model = model.improved(words, counts)
     return model
 
 
 def fit_languages(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", sample: int = 400) -> LanguageModel:
+                  lang_col: str = "lang", sample: int = 400, longest_text: int = 100_000) -> LanguageModel:
     """Learn from at most ``sample`` documents per language, picked by a hash of their id.
 
+    Of each of them the first ``longest_text`` characters are used, so that the words that reach the
+    driver are bounded; texts are told apart by all of their words.
+
     ``vocabulary`` is the path of a sentencepiece model.  Runs without white space, as in Chinese or
     Thai, are learned in parts of at most 64 characters.  Rows without text, id or language are
     left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.where("id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select("id", "lang") \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select(
-        F.col("id").alias("picked"), F.col("lang").alias("known")).distinct()
+    picked = rows.where("id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select(
+        F.col("id").alias("picked"), F.col("lang").alias("known"), F.pmod(F.hash("id"), F.lit(64)).alias("part"))
+    for group in (["known", "part"], ["known"]):      # first within parts, so that no task gets a whole language
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("picked"), "picked")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
+    picked = picked.select("picked", "known").distinct()
     words = rows.join(F.broadcast(picked), (F.col("id") == F.col("picked")) & (F.col("lang") == F.col("known"))) \
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"\S{1,64}"), F.lit(0))).alias("word")) \
+        .select("lang", F.explode(F.regexp_extract_all(F.left("text", F.lit(longest_text)), F.lit(r"\S{1,64}"), F.lit(0))).alias("word")) \
         .groupBy("lang", "word").count().toPandas()
     table = words.pivot_table(index="word", columns="lang", values="count", fill_value=0, sort=True)
-    return train(list(table.columns), read_pieces(vocabulary), list(table.index), table.to_numpy(float))
+    return train(list(table.columns), *read_pieces(vocabulary), list(table.index), table.to_numpy(float))
 
 
 class _Scorer:
