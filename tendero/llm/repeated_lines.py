@@ -2,8 +2,8 @@
 
 ``LineIndex`` keeps which document holds which line as rows that are only ever appended, one
 folder per change, so reference counts are exact and adding or removing documents is a small
-write.  The lines held by enough documents also stand in cuckoo filters, one per shard of the
-line hashes.  Filters travel to the lines of a document batch and let only (probably)
+write.  The lines held by enough documents form a small table of their own and also stand in
+cuckoo filters, one per shard of the line hashes.  Filters travel to the lines of a document batch and let only (probably)
 repeated lines go on to the exact counts.
 """
 
@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tendero.llm.cuckoo import CuckooFilter
@@ -106,15 +109,27 @@ class LineIndex:
     """The lines of a changing collection of documents, kept under ``folder``.
 
     A line counts if it has at least ``least`` code points after ``line_key``'s stripping.  It is
-    repeated once ``copies`` documents hold it.  ``shards`` should leave a few million repeated
-    lines per shard at most.  Adding a document twice means removing it twice.
+    repeated once ``copies`` documents hold it.  Adding a document twice means removing it twice.
+    An index that ``folder`` holds already goes on from its last whole change; open it with the same
+    ``least`` and ``copies``.  ``shards`` counts for a new index only.  By default there is one for
+    every two million lines of the first documents, and at least 64.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, least: int = 20, copies: int = 3,
-                 shards: int = 64):
+                 shards: int | None = None):
         self.spark, self.folder = spark, folder
-        self.least, self.copies, self.shards = least, copies, shards
-        self.changes = 0
+        self.least, self.copies = least, copies
+        self.changes, self.shards = self._last_change() or (0, shards)
+
+    def _last_change(self) -> tuple[int, int] | None:
+        """Number of whole changes and of shards; filters are the last that a change writes."""
+        try:
+            files = self.spark.read.schema("shard int").option("recursiveFileLookup", True).parquet(
+                f"{self.folder}/filters").inputFiles()
+        except AnalysisException:
+            return None
+        found = [re.search(r"/filters/(\d+)-of-(\d+)-shards/[^/]*$", f) for f in files]
+        return max(((int(m[1]) + 1, int(m[2])) for m in found if m), default=None)
 
     def add(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Count the lines of ``docs``.  Rows without an id are left out."""
@@ -134,16 +149,31 @@ class LineIndex:
         paths = [f"{self.folder}/references/{n}" for n in range(self.changes)]
         return self.spark.read.schema("doc long, key binary, held int, change int").parquet(*paths)
 
-    def _filters(self) -> DataFrame:
-        return self.spark.read.schema("shard int, filter binary, room long").parquet(
-            f"{self.folder}/filters/{self.changes - 1}")
+    def _filter_path(self, number: int) -> str:
+        return f"{self.folder}/filters/{number}-of-{self.shards}-shards"
+
+    def _filters(self, number: int) -> DataFrame:
+        return self.spark.read.schema("shard int, filter binary, room long").parquet(self._filter_path(number))
 
     def repeated(self) -> DataFrame:
         """The repeated lines: ``key``, ``holders`` (documents) and ``keeper`` (largest holder)."""
-        holders = self._references().groupBy("key", "doc").agg(F.sum("held").alias("held"))
-        return holders.where("held > 0").groupBy("key").agg(
-            F.count("*").alias("holders"), F.max("doc").alias("keeper")
-        ).where(F.col("holders") >= self.copies)
+        return self._repeated(self.changes - 1)
+
+    def _repeated(self, number: int) -> DataFrame:
+        return self.spark.read.schema("key binary, holders long, keeper long").parquet(
+            f"{self.folder}/repeated/{number}")
+
+    def _count_repeated(self, number: int) -> None:
+        """Store the repeated lines after this change; only lines that it touches are counted again."""
+        rows, touched = self._references(), None
+        if number:
+            touched = rows.where(F.col("change") == number).select("key").distinct()
+            rows = rows.join(touched, "key")
+        counted = rows.groupBy("key", "doc").agg(F.sum("held").alias("held")).where("held > 0").groupBy("key").agg(
+            F.count("*").alias("holders"), F.max("doc").alias("keeper")).where(F.col("holders") >= self.copies)
+        if number:
+            counted = counted.union(self._repeated(number - 1).join(touched, "key", "left_anti"))
+        counted.write.mode("overwrite").parquet(f"{self.folder}/repeated/{number}")
 
     def _change(self, docs: DataFrame, held: int) -> None:
         number = self.changes
@@ -151,26 +181,24 @@ class LineIndex:
                                 F.lit(number).alias("change")).write.mode("overwrite").parquet(
             f"{self.folder}/references/{number}")
         self.changes += 1
-        rows = self._references()
+        if not self.shards:
+            self.shards = max(64, self._references().count() // 2_000_000)
+        self._count_repeated(number)
+        now = self.repeated().select("key")
+        steps = now.withColumn("step", F.lit(2))
         if number:
-            rows = rows.join(rows.where(F.col("change") == number).select("key").distinct(), "key")
-        past = F.when(F.col("change") < number, F.col("held")).otherwise(0)
-        counts = rows.groupBy("key", "doc").agg(
-            F.sum("held").alias("now"), F.sum(past).alias("past")).groupBy("key").agg(
-            F.count_if(F.col("now") > 0).alias("now"), F.count_if(F.col("past") > 0).alias("past"))
-        became, was = F.col("now") >= self.copies, F.col("past") >= self.copies
-        steps = counts.where(became != was).select(
-            self._shard(), F.when(became, 2).otherwise(1).alias("step"), "key",
-            F.lit(None).cast("binary").alias("filter"))
+            past = self._repeated(number - 1).select("key")
+            steps = now.join(past, "key", "left_anti").withColumn("step", F.lit(2)).union(
+                past.join(now, "key", "left_anti").withColumn("step", F.lit(1)))
+        steps = steps.select(self._shard(), "step", "key", F.lit(None).cast("binary").alias("filter"))
         if number:
-            steps = self._with_old_filters(steps.checkpoint(), number)
+            steps = self._with_old_filters(steps, number)
         steps.groupBy("shard").applyInArrow(_build, "shard int, filter binary, room long") \
-            .write.mode("overwrite").parquet(f"{self.folder}/filters/{number}")
+            .write.mode("overwrite").parquet(self._filter_path(number))
 
     def _with_old_filters(self, steps: DataFrame, number: int) -> DataFrame:
         """Add the old filters; a shard that outgrows its own is built anew from the counts."""
-        old = self.spark.read.schema("shard int, filter binary, room long").parquet(
-            f"{self.folder}/filters/{number - 1}")
+        old = self._filters(number - 1)
         shard = self._shard()
         totals = self.repeated().groupBy(shard).agg(F.count("*").alias("lines"))
         fits = old.join(totals, "shard", "left").withColumn(
@@ -197,7 +225,7 @@ class LineIndex:
         spread = F.pmod("doc", F.lit(SPREAD)).cast("int").alias("spread")
         lines = self._held(docs.select("id", "text")).select("doc", "key", self._shard(), spread,
                                         F.lit(None).cast("binary").alias("filter"))
-        filters = self._filters().select(
+        filters = self._filters(self.changes - 1).select(
             F.lit(None).cast("long").alias("doc"), F.lit(None).cast("binary").alias("key"), "shard",
             F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"), "filter")
         likely = lines.union(filters).repartition("shard", "spread").sortWithinPartitions(
