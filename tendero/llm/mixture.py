@@ -6,15 +6,15 @@ source is read in key order until the target is met.  A target above the source'
 takes whole passes over the source, then selects documents for the remaining part.
 
 The running total over a source is computed in two levels.  Keys fall into ``SLOTS`` ordered
-slots; the totals of the slots give each one its offset, and only inside a slot are rows
-sorted.  No source is ever sorted in one task.
+slots, dealt so that low keys and high ones spread alike; the totals of the slots give each one its
+offset, and only inside a slot are rows sorted.  No source is ever sorted in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SLOTS = 4096
+SLOTS = 16_384
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +28,11 @@ def prose_share(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.05)))
 
 
+def slot_of(key: Column) -> Column:
+    """The slot of a key from 0 to infinity; higher keys never have lower slots."""
+    return F.least(F.lit(SLOTS - 1), F.floor(key / (1 + key) * SLOTS))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
                    passes: float) -> DataFrame:
     """How much to take from each source (``source``, ``size``: one row per source).
@@ -54,25 +59,29 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
 def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "source",
                 text_col: str = "text", weights: tuple[float, ...] = (3, 1, 2),
                 share: float = 1.5, passes: float = 2, seed: int = 0,
+                quality: Column | None = None,
                 row_col: str | None = None) -> DataFrame:
     """How often each document enters a mix whose sources meet target sizes in words.
 
     Returns one row per input row: the id, ``source``, ``size`` (words), ``source_size``,
     ``target`` (of its source, see ``source_targets``), ``copies`` (times taken) and ``taken``
     (words taken); with ``row_col`` also the whole input row as a struct.  A source ends within half the size of one document of its target.  The
-    same rows and ``seed`` give the same mix.  Better prose (``prose_share``) is likelier to be
-    taken once more.  Null texts have size 0, null sources form one source, rows with equal ids
+    same rows and ``seed`` give the same mix.  Documents of higher ``quality`` are likelier to be
+    taken once more: a column of positive numbers such as a learned score (null or less than 0.001
+    counts as 0.001), by default ``prose_share``.  Null texts have size 0, null sources form one source, rows with equal ids
     share one random draw, and rows without an id draw by their text.  Needs ``spark.checkpoint.dir``.
     """
     text, source = F.col(text_col), F.col(source_col).cast("string")
     drawn = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), text)).otherwise(
         F.xxhash64(F.lit(seed), F.col(id_col)))
     draw = (F.shiftrightunsigned(drawn, 11) + 0.5) / 2.0 ** 53
+    weight = prose_share(text) if quality is None else F.greatest(F.lit(0.001), F.nanvl(
+        quality.cast("double"), F.lit(0.0)))
     rows = docs.select(
         *([F.struct("*").alias("row")] if row_col else []), F.xxhash64(text).alias("digest"),
         F.col(id_col).alias("id"), source.alias("source"), word_count(text).alias("size"),
-        (-F.ln(draw) / prose_share(text)).alias("key")).withColumn(
-        "slot", F.least(F.lit(SLOTS - 1), F.floor((1 - F.exp(-F.col("key"))) * SLOTS))).withColumn(
+        (-F.ln(draw) / weight).alias("key")).withColumn(
+        "slot", slot_of(F.col("key"))).withColumn(
         "name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).checkpoint()
 
     slots = rows.groupBy("source", "name", "slot").agg(F.sum("size").alias("slot_size"))

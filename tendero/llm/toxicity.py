@@ -3,7 +3,8 @@
 A text's terms are its distinct words and the first ``STEM`` bytes of each (so that endings
 don't hide a word), hashed into ``2 ** BITS`` places.  Beside a weight per term the model has a
 short vector per term, whose products weigh every pair of terms in the text: an insult beside
-the mention of a group can count for more than both do alone.
+the mention of a group can count for more than both do alone.  Terms are chosen for what they tell
+alone and for what they tell in pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from tendero.llm.words import draws, word_hashes
 
 BITS, STEM, RANK = 22, 5, 8
-CHOSEN = 2000
+CHOSEN, PAIRED = 2000, 1000
 
 
 def text_terms(text: str | None) -> np.ndarray:
@@ -45,9 +46,40 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
+def _surety(bad: np.ndarray, both: np.ndarray, n_bad: int, n: int) -> np.ndarray:
+    """How many standard deviations apart the shares in toxic and in other texts are."""
+    share, clean = both / n, max(1, n - n_bad)
+    spread = np.sqrt(np.maximum(share * (1 - share), 1 / n) * (1 / n_bad + 1 / clean))
+    return np.abs(bad / n_bad - (both - bad) / clean) / spread
+
+
+def _present(rows: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(rows), len(terms)), bool)
+    for i, row in enumerate(rows):
+        out[i] = np.isin(terms, row, assume_unique=True)
+    return out
+
+
+def _telling_pairs(rows: list[np.ndarray], toxic: np.ndarray, terms: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Members of pairs that tell toxic texts far more surely than either member does alone."""
+    bad, both = np.zeros((2, len(terms), len(terms)), np.float32)
+    for i in range(0, len(rows), 500):
+        x = _present(rows[i:i + 500], terms).astype(np.float32)
+        both += x.T @ x
+        x = x[toxic[i:i + 500] == 1]
+        bad += x.T @ x
+    found = np.zeros(len(terms), bool)
+    for i in range(len(terms)):
+        sure = _surety(bad[i], both[i], max(1, toxic.sum()), max(1, len(toxic)))
+        tells = (sure >= 8) & (sure >= 1.5 * np.maximum(alone[i], alone)) & (both[i] >= 5)
+        found |= tells
+    return terms[found]
+
+
 def choose_terms(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose share differs most surely between toxic and other texts.
+    """The terms whose share differs most surely between toxic and other texts, alone or in pairs.
 
+    Pairs are sought among the ``PAIRED`` terms that most nearly half of the texts have.
     Only terms that occur are counted, so memory follows the texts, not the number of places.
     """
     places = np.concatenate([np.zeros(0, np.uint32), *rows])
@@ -59,19 +91,21 @@ def choose_terms(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     bad[np.searchsorted(terms, bad_places)] = bad_counts
     terms, both, bad = terms[both >= 5], both[both >= 5], bad[both >= 5]
     n_bad, n = max(1, toxic.sum()), max(1, len(toxic))
-    share = both / n
-    spread = np.sqrt(np.maximum(share * (1 - share), 1 / n) * (1 / n_bad + 1 / max(1, n - n_bad)))
-    surety = np.abs(bad / n_bad - (both - bad) / max(1, n - n_bad)) / spread
+    surety = _surety(bad, both, n_bad, n)
     best = np.argsort(-surety, kind="stable")[:CHOSEN]
-    return np.sort(terms[best[surety[best] >= 5]])
+    varied = np.sort(np.argsort(-both * (n - both), kind="stable")[:PAIRED])
+    pairs = _telling_pairs(rows, toxic, terms[varied], surety[varied])
+    return np.union1d(terms[best[surety[best] >= 5]], pairs)
 
 
 def train(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 40) -> ToxicityModel:
-    """Fit the machine to the terms and labels (0 or 1) of texts by Adam on the log loss."""
+    """Fit the machine to the terms and labels (0 or 1) of texts by Adam on the log loss.
+
+    Few texts are gone through more often than ``epochs`` times, for at least 1,500 steps.
+    """
     terms = choose_terms(rows, toxic)
-    x = np.zeros((len(rows), len(terms)), bool)
-    for i, row in enumerate(rows):
-        x[i, np.flatnonzero(np.isin(terms, row, assume_unique=True))] = True
+    x = _present(rows, terms)
+    epochs = max(epochs, 1500 // max(1, -(-len(rows) // 256)))
     start = (draws(7, len(terms) * RANK).reshape(-1, RANK) / 2.0 ** 64 - 0.5) * 0.1
     state = [np.full(1, -2.0), np.zeros(len(terms)), start]
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tendero.llm import byte_pairs, language, toxicity
 from tendero.llm.fingerprints import fingerprint_texts, likeness, sample_terms
-from tendero.llm.mixture import mix_sources, repeat_to_mix, source_targets
+from tendero.llm.mixture import mix_sources, repeat_to_mix, slot_of, source_targets
 from tendero.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tendero.llm.rendered_text import render_html, render_pages
 from tendero.llm.repeated_lines import LineIndex
@@ -102,6 +102,8 @@ def test_repeated_lines_go_and_come_back_after_removal(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path / "lines"), shards=4)
     index.add(frame({i: docs[i] for i in range(2)}))
     assert all(r.n_dropped == 0 for r in index.clean(frame(docs)).collect())
+    index = LineIndex(spark, str(tmp_path / "lines"))                   # opened again
+    assert (index.changes, index.shards) == (1, 4)
     index.add(frame({i: docs[i] for i in range(2, 9)}))
     assert {r.doc_id: r.text for r in index.clean(frame(docs)).collect()} == plain_clean(docs)
     index.remove(frame({i: docs[i] for i in (0, 1, 2, 3, 8)}))
@@ -189,13 +191,53 @@ def test_toxicity_learns_insults_and_leaves_clean_texts(spark):
     assert all(r.toxicity < 0.7 for r in scored if r.doc_id >= 5000)
 
 
+def test_toxicity_learns_a_pair_whose_members_tell_nothing(spark):
+    """Made-up rule: a text is toxic if it has both marked words or none of them."""
+    text = lambda i: " ".join(words(i, 40, 300) + ["oafs"] * (i % 2) + ["strangers"] * (i // 2 % 2))
+    rows = [(i, text(i), int(i % 2 == i // 2 % 2)) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 1200").select("doc_id", F.col("label").alias("toxic")))
+    held = toxicity.score_toxicity(docs.where("doc_id >= 1200"), model).collect()
+    assert np.mean([(r.toxicity >= 0.5) == (r.label == 1) for r in held]) > 0.95
+
+
+def test_ordinary_words_are_encoded_by_joining(monkeypatch):
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    merged, merge = [], pairs._merge
+    monkeypatch.setattr(pairs, "_merge", lambda data: merged.append(data) or merge(data))
+    assert pairs._tree(b" undeniable") == merge(b" undeniable")
+    assert len(merged[0]) <= byte_pairs.LEAF and len(merged) > 4
+
+
+def test_long_pieces_count(spark):
+    pieces, longest = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert longest == 16 and len(pieces) > 31_000
+    model = language.train(["x", "y"], pieces, longest, ["responsibility", "abc"], np.array([[9., 0], [1, 9]]))
+    assert np.searchsorted(pieces, language._hash("▁responsibility")) < len(pieces)
+    assert model.word_scores(["responsibility"]).argmax() == 0
+
+
+def test_slots_of_the_mix_stay_even_for_poor_texts(spark):
+    for quality in (0.05, 0.3, 1.0):
+        keys = spark.range(20_000).select(slot_of(-F.ln(F.rand(1)) / quality).alias("slot"))
+        assert keys.groupBy("slot").count().agg(F.max("count")).first()[0] < 60
+
+
+def test_better_texts_are_taken_more_often(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"),
+                                    F.when(F.col("id") % 2 == 0, 0.9).otherwise(0.1).alias("quality"))
+    taken = mix_sources(docs, quality=F.col("quality")).groupBy(F.col("doc_id") % 2).agg(F.sum("copies")).collect()
+    good, poor = (n for _, n in sorted(taken))
+    assert good + poor == 6000 and good > 3600
+
+
 def test_word_scores_sum_all_cuts():
     pieces = np.unique(np.array([language._hash(p) for p in ("▁", "▁a", "a", "b", "ab", "▁ab", "ba")], np.uint64))
     chance = np.zeros((len(pieces) + 2, 1))
     value = {"▁": .2, "▁a": .1, "a": .15, "b": .25, "ab": .1, "▁ab": .05, "ba": .15}
     for piece, p in value.items():
         chance[np.searchsorted(pieces, language._hash(piece)), 0] = p
-    model = language.LanguageModel(["x"], pieces, chance)
+    model = language.LanguageModel(["x"], pieces, chance, longest=3)
 
     @functools.cache
     def total(text):
