@@ -24,8 +24,8 @@ TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity, learned from the labelled ones, reaches ``TOXIC``."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, score_col="_toxicity").where(
-        F.col("_toxicity") < TOXIC).drop("_toxicity")
+    score = max(docs.columns, key=len) + "_toxicity"      # no column of docs
+    return score_toxicity(docs, model, score_col=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     shared_dir(spark)
     index = LineIndex(spark, run_dir(spark, "lines"))
     index.add(docs)
-    return index.clean(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text")]).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return index.clean(rows, carry=["row"]).select([
+        (new[c].cast(docs.schema[c].dataType) if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
