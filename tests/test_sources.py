@@ -126,3 +126,11 @@ def test_a_small_day_is_one_file(spark, tmp_path):
         "id", F.format_string("2025-01-%02d", (F.col("id") % 5 + 1).cast("int")).alias("sale_date"))
     write_by_sale_day(rows, str(tmp_path / "d"))
     assert len(list((tmp_path / "d").rglob("*.parquet"))) == 5
+
+
+def test_csv_files_are_split_and_read_back_whole(spark, tmp_path):
+    path = tmp_path / "rows"
+    df = spark.range(10).selectExpr("id", "'two\nlines' AS text").coalesce(1)
+    sinks.write_csv(df, str(path), file_rows=4)
+    assert len(list(path.glob("*.csv"))) == 3
+    assert sorted(sinks.read_csv_back(spark, str(path), df.schema).collect()) == sorted(df.collect())
