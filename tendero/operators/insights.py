@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tendero.functions.dates import sale_day
 from tendero.functions.values import nan_to_null, strip_space, utc_day, zero_if_null
 from tendero.operators.current import catalog_price_changes
+from tendero.sources.tables import gathered
 
 
 def valued_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,23 +30,30 @@ def valued_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def dashboard_cube(valued: DataFrame) -> DataFrame:
     """Sales, products, units, revenue and profit by month, category and channel, with all subtotals.
 
-    Sales are summed per finest group and product before the eight groupings are made, and each
-    grouping counts a product once by grouping on it first.
+    Sales are summed per finest group and product.  A product counts in a subtotal by the first of its
+    groups there, so the eight groupings are made from one row per finest group, without products.
     """
     dimensions = {"month": F.trunc(sale_day("sale_date"), "month"), "category": F.col("category"),
                   "channel": F.upper(strip_space("store_code"))}
-    measures = ["sales", "units", "revenue", "profit"]
-    finest = valued.groupBy(*[c.alias(n) for n, c in dimensions.items()], "product_id").agg(
+    names, measures = list(dimensions), ["sales", "units", "revenue", "profit"]
+    finest = gathered(valued.groupBy(*[c.alias(n) for n, c in dimensions.items()], "product_id").agg(
         F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("value").alias("revenue"),
-        zero_if_null(F.sum("profit")).alias("profit"))
-    splits = F.array(*[F.struct(*[F.lit(on).alias(f"by_{n}") for n, on in zip(dimensions, choice)])
-                       for choice in product([True, False], repeat=len(dimensions))])
-    flags = [f"by_{n}" for n in dimensions]
-    split = finest.withColumn("_split", F.explode(splits)).select(
-        "_split.*", *[F.when(F.col(f"_split.by_{n}"), F.col(n)).alias(n) for n in dimensions], "product_id", *measures)
-    per_product = split.groupBy(*flags, *dimensions, "product_id").agg(*[F.sum(m).alias(m) for m in measures])
-    return per_product.groupBy(*flags, *dimensions).agg(
-        F.sum("sales").alias("sales"), F.count("*").alias("products"), *[F.sum(m).alias(m) for m in measures[1:]])
+        zero_if_null(F.sum("profit")).alias("profit")), "product_id")
+    firsts = {frozenset(names): F.count("*")}
+    for turn in range(len(names)):          # the choices that start one order of the names share its sort
+        order = names[turn:] + names[:turn]
+        for n in range(min(turn, 1), len(names)):
+            place = F.row_number().over(Window.partitionBy("product_id", *order[:n]).orderBy(*order[n:]))
+            flag = "_first_" + "_".join(order[:n])
+            finest = finest.withColumn(flag, place == 1)
+            firsts[frozenset(order[:n])] = F.count_if(flag)
+    splits = [[n for n, on in zip(names, choice) if on] for choice in product([True, False], repeat=len(names))]
+    groups = finest.groupBy(*names).agg(*[F.sum(m).alias(m) for m in measures], F.array(
+        *[F.struct(*[F.lit(n in chosen).alias(f"by_{n}") for n in names], firsts[frozenset(chosen)].alias("products"))
+          for chosen in splits]).alias("_splits"))
+    split = groups.select(*names, *measures, F.inline("_splits"))
+    return split.groupBy(*[f"by_{n}" for n in names], *[F.when(F.col(f"by_{n}"), F.col(n)).alias(n) for n in names]).agg(
+        *[F.sum(m).alias(m) for m in ("sales", "products", *measures[1:])])
 
 
 def quantity_outliers(sales: DataFrame, factor: float = 10) -> DataFrame:

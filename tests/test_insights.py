@@ -89,3 +89,24 @@ def test_bridge_splits_volume_price_and_assortment(spark):
     found = {(str(r.month)[:7], r.category): tuple(r)[2:] for r in insights.revenue_bridge(sold, products).collect()}
     assert found == {("2025-01", "a"): (0.0, 20.0, 0.0, 0.0, 20.0), ("2025-01", None): (0.0, 4.0, 0.0, 0.0, 4.0),
                      ("2025-02", "a"): (20.0, 52.0, 10.0, 15.0, 7.0), ("2025-02", None): (4.0, 0.0, 0.0, 0.0, -4.0)}
+
+
+def test_dashboard_cube_counts_products_once_without_a_row_per_product_and_grouping(spark):
+    from itertools import product
+
+    # Made-up sales: products in several months, channels and categories, nulls among them.
+    rows = [(i, i % 5, 1, [None, "2024-01-03", "2024-02-03"][i % 3], ["web", "APP", None][i // 3 % 3],
+             ["toys", None][i // 7 % 2], 2.0, 1.0) for i in range(60)]
+    valued = spark.createDataFrame(rows, "sale_id bigint, product_id bigint, quantity bigint, sale_date string, "
+                                         "store_code string, category string, value double, profit double")
+    cube = insights.dashboard_cube(valued)
+    want = {}
+    for choice in product([True, False], repeat=3):
+        for _, item, _, day, store, category, _, _ in rows:
+            parts = (day and day[:7], category, store and store.upper())
+            want.setdefault((choice, tuple(p if on else None for p, on in zip(parts, choice))), []).append(item)
+    got = {((r.by_month, r.by_category, r.by_channel), (r.month and f"{r.month:%Y-%m}", r.category, r.channel)):
+           (r.sales, r.products, r.revenue) for r in cube.collect()}
+    assert got == {k: (len(v), len(set(v)), 2.0 * len(v)) for k, v in want.items()}
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not any("by_month" in line and "product_id" in line for line in plan.splitlines() if "Aggregate" in line)
