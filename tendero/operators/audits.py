@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendero.functions.dates import sale_date_parts
 from tendero.functions.values import day_end_micros, nan_to_null, normal_form, utc_day, zero_if_null
 from tendero.operators.current import catalog_versions
+from tendero.sources.tables import gathered
 
 RECORD_KEY = ["sale_id", "loaded_at"]
 
@@ -84,8 +85,7 @@ def file_landing_audit(sales_feed: DataFrame, late_days: int = 7) -> DataFrame:
     day, _ = sale_date_parts("sale_date")
     late = F.coalesce(day < F.date_sub(utc_day("loaded_at"), late_days), F.lit(False))
     records = (
-        sales_feed.select("source_file", "sale_id", "loaded_at", late.alias("_late_row"))
-        .repartition("sale_id")
+        gathered(sales_feed.select("source_file", "sale_id", "loaded_at", late.alias("_late_row")), "sale_id")
         .groupBy("source_file", *RECORD_KEY)
         .agg(F.count(F.lit(1)).alias("_copies"), F.max("_late_row").alias("_late"))
         .withColumn("_first_at", F.min("loaded_at").over(Window.partitionBy("sale_id")))
