@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions.dates import sale_day
 from tendero.functions.values import MICROS_PER_DAY, nan_to_null, utc_day, zero_if_null
+from tendero.sources.tables import gathered
 
 
 def month_of(ts: Column | str) -> Column:
@@ -22,7 +23,7 @@ def month_of(ts: Column | str) -> Column:
 
 def _replaced_at(df: DataFrame, keys: list[str], time_col: str) -> DataFrame:
     """Distinct versions per key with ``_until``, the time of the next one."""
-    return df.dropDuplicates([*keys, time_col]).withColumn(
+    return gathered(df, *keys).dropDuplicates([*keys, time_col]).withColumn(
         "_until", F.lead(time_col).over(Window.partitionBy(*keys).orderBy(time_col)))
 
 

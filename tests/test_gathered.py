@@ -33,6 +33,7 @@ def catalog(sales):
 
 OPERATORS = {
     "file_landing_audit": audits.file_landing_audit,
+    "month_restatements": lambda s: history.month_restatements(s, catalog(s)),
 }
 
 
