@@ -17,10 +17,10 @@ def sale_records(sales_feed: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct delivered records: identical redelivered rows count once.
 
     Rows sharing ``(sale_id, loaded_at)`` are copies of one record, so a
-    distinct over the needed columns keeps one row per record, with
-    duplicates dropped on each task before the shuffle.
+    distinct over the needed columns keeps one row per record.  Copies meet in
+    partitions of a bounded size, by sale id.
     """
-    return sales_feed.select(*columns).distinct()
+    return gathered(sales_feed.select(*columns), "sale_id").distinct()
 
 
 def normalize_sale_dates(sales_feed: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def catalog(sales):
 OPERATORS = {
     "file_landing_audit": audits.file_landing_audit,
     "month_restatements": lambda s: history.month_restatements(s, catalog(s)),
+    "sales_quarantine": lambda s: audits.sales_quarantine(s, catalog(s)),
 }
 
 
