@@ -35,6 +35,8 @@ OPERATORS = {
     "file_landing_audit": audits.file_landing_audit,
     "month_restatements": lambda s: history.month_restatements(s, catalog(s)),
     "sales_quarantine": lambda s: audits.sales_quarantine(s, catalog(s)),
+    "sales_by_channel": lambda s: metrics.sales_by_channel(
+        s.selectExpr("*", "price AS total_sale_value", "price AS rentabilidad")),
 }
 
 
