@@ -37,6 +37,8 @@ OPERATORS = {
     "sales_quarantine": lambda s: audits.sales_quarantine(s, catalog(s)),
     "sales_by_channel": lambda s: metrics.sales_by_channel(
         s.selectExpr("*", "price AS total_sale_value", "price AS rentabilidad")),
+    "dedup_sales": current.dedup_sales,
+    "orphan_sales": lambda s: audits.orphan_sales(current.dedup_sales(s), catalog(s)),
 }
 
 
