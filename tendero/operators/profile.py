@@ -1,7 +1,7 @@
 """Profile the columns of raw tables: missing, blank, distinct and dominant values.
 
 All columns of a table are profiled in one pass: each row gives one entry per column, entries are
-counted per value, first on the tasks that read them, and the values then per column.
+counted per value, first within partitions of a bounded size, and the values then per column.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero.functions.values import nan_to_null, zero_if_null
+from tendero.sources.tables import gathered
 
 # A longer text is told from others by its SHA-256 digest.
 LONG_TEXT = 64
@@ -47,7 +48,7 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     and line breaks.
     """
     leaves = _leaves(df.schema)
-    entries = df.select(F.inline(F.array(*[_entry(*leaf) for leaf in leaves])))
+    entries = gathered(df, *[name for name, _ in leaves]).select(F.inline(F.array(*[_entry(*leaf) for leaf in leaves])))
     per_value = entries.groupBy("column_name", "value", "blank").agg(F.count("*").alias("n"))
     there = F.col("value").isNotNull()
     counted = per_value.groupBy("column_name").agg(

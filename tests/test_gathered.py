@@ -39,6 +39,7 @@ OPERATORS = {
         s.selectExpr("*", "price AS total_sale_value", "price AS rentabilidad")),
     "dedup_sales": current.dedup_sales,
     "orphan_sales": lambda s: audits.orphan_sales(current.dedup_sales(s), catalog(s)),
+    "profile_columns": lambda s: profile.profile_columns(s, "sales"),
 }
 
 
