@@ -40,6 +40,7 @@ OPERATORS = {
     "dedup_sales": current.dedup_sales,
     "orphan_sales": lambda s: audits.orphan_sales(current.dedup_sales(s), catalog(s)),
     "profile_columns": lambda s: profile.profile_columns(s, "sales"),
+    "normalize_sale_dates": audits.normalize_sale_dates,
 }
 
 
