@@ -187,7 +187,7 @@ def revenue_bridge(valued_at_sale: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_units"), F.sum("value_at_sale").alias("_value"))
     last = monthly.select(F.max("_in")).scalar()
     # A month's sums stand on one side of its own change and on the other side of the next month's.
-    sides = monthly.select("product_id", "_units", "_value", F.posexplode(
+    sides = gathered(monthly, "product_id").select("product_id", "_units", "_value", F.posexplode(
         F.array("_in", F.add_months("_in", 1))).alias("_ago", "month")).where(F.col("month") <= last)
 
     def side(ago: int, value: str) -> Column:

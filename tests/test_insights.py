@@ -110,3 +110,16 @@ def test_dashboard_cube_counts_products_once_without_a_row_per_product_and_group
     assert got == {k: (len(v), len(set(v)), 2.0 * len(v)) for k, v in want.items()}
     plan = cube._jdf.queryExecution().executedPlan().toString()
     assert not any("by_month" in line and "product_id" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_revenue_bridge_gathers_months_by_product(spark, tmp_path, monkeypatch):
+    from tendero.sources import tables
+
+    # Made-up valued sales.
+    spark.range(500).selectExpr("id AS product_id", "1L AS quantity", "date'2024-01-05' AS sale_day",
+                                "2D AS value_at_sale").write.parquet(str(tmp_path / "valued"))
+    valued = spark.read.parquet(str(tmp_path / "valued"))
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 100)
+    bridge = insights.revenue_bridge(valued, valued.selectExpr("product_id AS id", "'toys' AS category"))
+    assert "REPARTITION_BY_NUM" in bridge._jdf.queryExecution().executedPlan().toString()
+    assert [r.revenue for r in bridge.collect()] == [1000.0]
