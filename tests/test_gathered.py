@@ -55,3 +55,15 @@ def test_larger_files_give_more_partitions(sales, monkeypatch, name):
 def test_rows_of_unknown_size_keep_the_session_partitions(spark):
     df = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (1,), (2,)]), "k int")
     assert tables.gathered(df, "k").distinct().count() == 2
+
+
+def test_a_large_stored_table_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    from tendero.plans.stores import merge_sales_table
+
+    # Made-up sales, all in one bucket.
+    delivered = spark.range(5000).selectExpr(
+        "id AS sale_id", "id AS product_id", "1L AS quantity", "'2024-01-05' AS sale_date", "1D AS cost",
+        "2D AS price", "'WEB' AS store_code", "'a.csv' AS source_file", "timestamp'2024-01-06' AS loaded_at")
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 2000)
+    assert merge_sales_table(spark, str(tmp_path / "sales"), delivered, buckets=1).count() == 5000
+    assert len(list((tmp_path / "sales" / "_bucket=0").glob("*.parquet"))) > 20
