@@ -118,16 +118,18 @@ def duplicate_key_audit(stock_levels: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def orphan_sales(current_sales: DataFrame, product_feed: DataFrame) -> DataFrame:
-    """Products that current sales name but the catalogue does not know, with volume."""
+    """Products that current sales name but the catalogue does not know, with volume.
+
+    Sales are summed per product before the catalogue is looked up.
+    """
     ids = _catalog_ids(product_feed)
-    orphans = (current_sales.where(F.col("product_id").isNotNull())
-               .join(ids, F.col("product_id") == F.col("_known_id"), "left_anti"))
-    return orphans.groupBy("product_id").agg(
+    volumes = current_sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("sales"),
         zero_if_null(F.sum("quantity")).cast("long").alias("units"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+    return volumes.join(ids, F.col("product_id") == F.col("_known_id"), "left_anti")
 
 
 def unsold_products(catalog: DataFrame, rows: DataFrame) -> DataFrame:
