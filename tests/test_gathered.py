@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tendero.operators import audits, current, history, metrics, profile
-from tendero.sources import tables
+from tendero.operators import audits, current, enrich, history, metrics, profile
+from tendero.sources import sinks, tables
 
 SALES = "sale_id bigint, product_id bigint, quantity bigint, sale_date string, cost double, price double, " \
         "store_code string, source_file string, loaded_at timestamp"
@@ -67,3 +67,35 @@ def test_a_large_stored_table_is_written_by_many_tasks(spark, tmp_path, monkeypa
     monkeypatch.setattr(tables, "PARTITION_BYTES", 2000)
     assert merge_sales_table(spark, str(tmp_path / "sales"), delivered, buckets=1).count() == 5000
     assert len(list((tmp_path / "sales" / "_bucket=0").glob("*.parquet"))) > 20
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_sales_are_gathered_by_day_before_they_meet_the_products(spark, tmp_path, monkeypatch, threshold):
+    # Made-up sales of 40 days; some have no readable date, no product or an unknown one.
+    spark.range(3000).selectExpr(
+        "id AS sale_id", "nullif(id % 23, 5) AS product_id", "id % 4 AS quantity",
+        "if(id % 11 = 0, 'soon', cast(date_add(date'2024-01-01', cast(id % 40 AS int)) AS string)) AS sale_date",
+        "1D AS cost", "2D AS price", "'WEB' AS store_code", "'a.csv' AS source_file",
+        "timestamp'2024-03-01' AS loaded_at").write.parquet(str(tmp_path / "sales"))
+    products = spark.range(20).selectExpr(
+        "id", "concat('thing ', id) AS title", "id + 0.5D AS price", "'' AS description",
+        "if(id % 2 = 0, 'toys', 'tools') AS category", "'' AS image", "null AS rating",
+        "timestamp'2024-01-01' AS fetched_at")
+    stock = spark.range(30).selectExpr("id % 15 AS product_id", "id AS current_stock", "5L AS min_stock",
+                                       "concat('w', id) AS warehouse")
+    sales = spark.read.schema(SALES).parquet(str(tmp_path / "sales"))
+    monkeypatch.setattr(enrich, "PARTITION_BYTES", -(-tables.input_bytes(sales) // (3 * enrich.DAY_GROUPS)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        model = enrich.sales_model(tables.Landed(products, sales, stock))
+        by_day, expected = model.enriched_by_day, sorted(map(repr, model.enriched.collect()))
+        above_join = by_day._jdf.queryExecution().executedPlan().toString().split("Join ")[0]
+        got = sorted(map(repr, by_day.collect()))
+        sinks.write_by_sale_day(by_day, str(tmp_path / "days"), gathered=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == expected and len(got) > 3000
+    assert "Exchange" not in above_join
+    files = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "days").glob("year=*/month=*/day=*")]
+    assert len(files) == 41 and max(files) <= 3
